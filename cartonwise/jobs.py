@@ -10,9 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+import uuid
+
 from cartonwise.config import RunConfig
 from cartonwise.operators import carriers, cleaning, reports
+from cartonwise.plans import runs
+from cartonwise.plans.ingest import ReportStore
+from cartonwise.plans.sinks import export_chunks, write_snapshot
 from cartonwise.plans.weekly import WeeklyPlan
+from cartonwise.plans.workspace import workspace
+from cartonwise.sources.csv import read_csv_table, write_csv_table
 from cartonwise.sources.tables import INPUT_TABLES, InputTables
 
 
@@ -110,6 +118,12 @@ def weight_mode_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def parcel_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the parcel history (replacing the previous snapshot) and return it as written."""
+    p = _plan(spark, input_dir)
+    return write_snapshot(cleaning.parcel_history(p.imputed), workspace(spark, input_dir, "history"))
+
+
 def iqr_outlier_mask(spark: SparkSession, input_dir: str) -> DataFrame:
     return _plan(spark, input_dir).masked.select(
         "tracking", "sku", "uom", "uom_norm", "weight", "height", "length", "width"
@@ -249,3 +263,63 @@ def cost_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
 def previous_week_window(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.previous_week_window(InputTables(spark, input_dir).usps_weekly, RunConfig().as_of)
 
+
+
+# Publishing jobs ------------------------------------------------------------------------------
+
+
+def _folder(spark: SparkSession, input_dir: str) -> str:
+    return workspace(spark, input_dir, "weekly")
+
+
+def usps_report_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load new report workbooks into the weekly feed; returns every report row loaded so far."""
+    cfg = RunConfig()
+    store = ReportStore(spark, _folder(spark, input_dir) + "/reports")
+    store.load(InputTables(spark, input_dir).usps_report_files, cfg.as_of)
+    return store.loaded_rows()
+
+
+def weekly_prediction_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    return runs.weekly_prediction_run(InputTables(spark, input_dir), _folder(spark, input_dir))
+
+
+def weekly_cost_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    return runs.weekly_cost_run(InputTables(spark, input_dir), _folder(spark, input_dir))
+
+
+def weekly_drift_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    return runs.weekly_drift_run(InputTables(spark, input_dir), _folder(spark, input_dir))
+
+
+def upload_chunk_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    cfg = RunConfig()
+    upload = _plan(spark, input_dir, cfg).upload
+    return export_chunks(upload, _folder(spark, input_dir) + "/upload", cfg.as_of, cfg.chunk_rows)
+
+
+def prediction_log_append(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Two weekly runs and a rerun of the second into a fresh log; returns the log afterwards."""
+    log_path = workspace(spark, input_dir, "prediction_log_runs", uuid.uuid4().hex)
+    dates = [dt.date(2025, 6, 9), dt.date(2025, 6, 16), dt.date(2025, 6, 16)]
+    return runs.prediction_log_runs(InputTables(spark, input_dir), log_path, dates)
+
+
+def weekly_prediction_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
+    dates = runs.mondays(dt.date(2025, 3, 3), dt.date(2025, 6, 16))
+    return runs.weekly_prediction_backfill(InputTables(spark, input_dir), workspace(spark, input_dir, "backfill"), dates)
+
+
+PUBLISHED_PREDICTION_SCHEMA = (
+    "sku string, uom string, uom_norm string, box_key string, weight double, height double, "
+    "length double, width double, n bigint, length_girth double, uom_qty double, base_unit boolean, "
+    "final_weight double, final_height double, final_length double, final_width double"
+)
+
+
+def published_csv_reload(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish the predictions as CSV with a header and read them back under the declared schema."""
+    cols = [c.split(" ")[0] for c in PUBLISHED_PREDICTION_SCHEMA.split(", ")]
+    path = workspace(spark, input_dir, "published", "predictions_csv")
+    write_csv_table(_plan(spark, input_dir).predictions.select(*cols), path)
+    return read_csv_table(spark, path, PUBLISHED_PREDICTION_SCHEMA)
