@@ -22,6 +22,7 @@ from cartonwise.plans.weekly import WeeklyPlan
 from cartonwise.plans.workspace import workspace
 from cartonwise.sources.csv import read_csv_table, write_csv_table
 from cartonwise.sources.tables import INPUT_TABLES, InputTables
+from cartonwise.streaming import incremental
 
 
 def _plan(spark: SparkSession, input_dir: str, cfg: RunConfig = RunConfig()) -> WeeklyPlan:
@@ -323,3 +324,45 @@ def published_csv_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     path = workspace(spark, input_dir, "published", "predictions_csv")
     write_csv_table(_plan(spark, input_dir).predictions.select(*cols), path)
     return read_csv_table(spark, path, PUBLISHED_PREDICTION_SCHEMA)
+
+
+# Incremental jobs -----------------------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession, input_dir: str) -> str:
+    return workspace(spark, input_dir, "streams")
+
+
+def _schema(spark: SparkSession, input_dir: str, name: str):
+    return InputTables(spark, input_dir).table(name).schema
+
+
+def usps_report_ingest_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    return incremental.report_ingest_stream(
+        spark, input_dir, _stream_folder(spark, input_dir), RunConfig().as_of,
+        _schema(spark, input_dir, "usps_report_files"), max_files=1,
+    )
+
+
+def invoice_charge_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    return incremental.invoice_charge_stream(
+        spark, input_dir, _stream_folder(spark, input_dir),
+        _schema(spark, input_dir, "fedex_invoices"), _schema(spark, input_dir, "ups_invoices"), max_files=1,
+    )
+
+
+def ups_measurement_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    box = carriers.box_measurements(InputTables(spark, input_dir).box_log)
+    return incremental.ups_measurement_stream(
+        spark, input_dir, _stream_folder(spark, input_dir), _schema(spark, input_dir, "ups_invoices"), box,
+        max_files=1,
+    )
+
+
+def cost_overrun_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    names = ["fedex_invoices", "ups_invoices", "usps_monthly", "usps_weekly"]
+    schemas = {n: _schema(spark, input_dir, n) for n in names}
+    shipping = InputTables(spark, input_dir).shipping_lines
+    return incremental.cost_overrun_stream(
+        spark, input_dir, _stream_folder(spark, input_dir), schemas, shipping, max_files=1
+    )

@@ -1,0 +1 @@
+"""Structured Streaming versions of the report loader and the charge aggregations."""
