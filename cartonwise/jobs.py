@@ -14,7 +14,7 @@ import datetime as dt
 import uuid
 
 from cartonwise.config import RunConfig
-from cartonwise.operators import carriers, cleaning, reports
+from cartonwise.operators import carriers, cleaning, clustering, forecast, reports, sketches, weight_model
 from cartonwise.plans import runs
 from cartonwise.plans.ingest import ReportStore
 from cartonwise.plans.sinks import export_chunks, write_snapshot
@@ -366,3 +366,27 @@ def cost_overrun_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     return incremental.cost_overrun_stream(
         spark, input_dir, _stream_folder(spark, input_dir), schemas, shipping, max_files=1
     )
+
+
+# Approximate statistics and alternative models -----------------------------------------------
+
+
+def approx_measure_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    return sketches.approx_measure_quartiles(_plan(spark, input_dir).history)
+
+
+def approx_weekly_parcels(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return sketches.approx_weekly_parcels(t.fedex_invoices, t.ups_invoices, t.usps_monthly, t.usps_weekly)
+
+
+def box_cluster_dbscan(spark: SparkSession, input_dir: str) -> DataFrame:
+    return clustering.box_cluster_prediction(_plan(spark, input_dir).repaired)
+
+
+def monthly_sales_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    return forecast.monthly_sales_forecast(_plan(spark, input_dir).monthly)
+
+
+def weight_model_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return weight_model.weight_model_imputation(_plan(spark, input_dir).latest)
