@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV settings that make a table survive a round trip: NULL is written unquoted-empty and read back
-# as NULL, while an empty string is written as "" and stays an empty string; quotes are escaped by
-# doubling and fields may span lines.
+# CSV settings that make a table survive a round trip: NULL is written as the marker \N (as SQL dump
+# formats do) and an empty string as a quoted empty field "", so the two stay distinct; quotes are
+# escaped by doubling and fields may span lines.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
