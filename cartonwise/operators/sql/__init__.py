@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return, used to test them.
 
 Each file is named for the query whose result it states, over the raw tables registered as
 views under their names, for the default run date 2025-06-16.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> SQL text for every .sql file in this folder."""
     out = {}
     for entry in resources.files(__package__).iterdir():

@@ -1,4 +1,4 @@
-"""Queries against their reference SQL run in DuckDB over the same tables (sf0.01)."""
+"""Queries against their expected-result SQL run in DuckDB over the same tables (sf0.01)."""
 
 import decimal
 import math
@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from cartonwise import jobs
-from cartonwise.operators.sql import reference_sql
+from cartonwise.operators.sql import expected_sql
 from cartonwise.sources.tables import INPUT_TABLES
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def normalise(value):
@@ -39,7 +39,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_dir, duck, name):
+def test_query_matches_expected_sql(spark, data_dir, duck, name):
     folder = os.path.join(data_dir, "sf0.01")
     got = getattr(jobs, name)(spark, folder)
     want = duck.execute(SQL[name]).fetchall()
