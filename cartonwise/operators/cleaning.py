@@ -128,18 +128,50 @@ def original_measurements(history: DataFrame) -> DataFrame:
     return history.select("tracking", "sku", "uom", *[F.col(m).alias(f"{m}_original") for m in MEASURES])
 
 
-def quartile_fences(df: DataFrame, cols: list[str] = MEASURES, keys: list[str] = GROUP, k: float = 1.5) -> DataFrame:
-    """Per group and measure, the fences p25 - k*IQR and p75 + k*IQR (exact, interpolated quartiles)."""
+def exact_quantiles(df: DataFrame, keys: list[str], col: str, qs: list[float]) -> DataFrame:
+    """Exact quantiles of ``col`` per group, interpolated as v[lo] + (v[hi] - v[lo]) * frac.
+
+    The position of quantile q among the group's n non-NULL values is q * (n - 1), zero-based;
+    lo and hi are its floor and ceiling. Values are first counted per distinct value (map-side
+    combined), and the order statistics are located on the running counts of the distinct values,
+    so a group's cost is its number of distinct values, never its number of rows.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(*keys, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy("_v")
+    ranked = counts.withColumn("_end", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ranked = ranked.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))).withColumn("_start", F.col("_end") - F.col("_c"))
     aggs = []
-    for c in cols:
-        aggs.append(F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(f"_q_{c}"))
-    stats = df.groupBy(*keys).agg(*aggs)
-    fences = []
-    for c in cols:
-        q1, q3 = F.col(f"_q_{c}")[0], F.col(f"_q_{c}")[1]
-        iqr = q3 - q1
-        fences += [(q1 - F.lit(k) * iqr).alias(f"_lo_{c}"), (q3 + F.lit(k) * iqr).alias(f"_hi_{c}")]
-    return stats.select(*keys, *fences)
+    for i, q in enumerate(qs):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (F.col("_start") <= idx) & (idx < F.col("_end"))
+            aggs.append(F.min(F.when(hit, F.col("_v"))).alias(f"_{side}{i}"))
+        aggs.append(F.first(pos - F.floor(pos)).alias(f"_f{i}"))
+    located = ranked.groupBy(*keys).agg(*aggs)
+    return located.select(
+        *keys,
+        *[
+            (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"q{i}")
+            for i in range(len(qs))
+        ],
+    )
+
+
+def quartile_fences(df: DataFrame, cols: list[str] = MEASURES, keys: list[str] = GROUP, k: float = 1.5) -> DataFrame:
+    """Per group and measure, the fences p25 - k*IQR and p75 + k*IQR (exact, interpolated quartiles).
+
+    The measures are stacked long so one pass computes all of them, then pivoted back to one row
+    per group.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("_measure"), F.col(c).cast("double").alias("_x")) for c in cols])
+    long = df.select(*keys, F.explode(pairs).alias("_m")).select(*keys, "_m._measure", "_m._x")
+    q = exact_quantiles(long, [*keys, "_measure"], "_x", [0.25, 0.75])
+    iqr = F.col("q1") - F.col("q0")
+    bounds = q.select(*keys, "_measure", (F.col("q0") - F.lit(k) * iqr).alias("lo"), (F.col("q1") + F.lit(k) * iqr).alias("hi"))
+    wide = bounds.groupBy(*keys).pivot("_measure", cols).agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+    return wide.select(
+        *keys, *[F.col(f"{c}_{side}").alias(f"_{side}_{c}") for c in cols for side in ("lo", "hi")]
+    )
 
 
 def mask_iqr_outliers(df: DataFrame, cols: list[str] = MEASURES, keys: list[str] = GROUP, k: float = 1.5) -> DataFrame:

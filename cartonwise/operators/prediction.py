@@ -34,7 +34,8 @@ def box_bin_stats(repaired: DataFrame, bin_size: float = 2.0) -> DataFrame:
             F.max("height").alias("height"),
             F.max("length").alias("length"),
             F.max("width").alias("width"),
-            F.avg("weight").alias("weight"),
+            # Exact decimal mean: the same value whatever the order rows are summed in.
+            F.avg(F.col("weight").cast("decimal(38,18)")).cast("double").alias("weight"),
             F.count(F.lit(1)).alias("n"),
         )
     )

@@ -10,9 +10,12 @@ from importlib import resources
 
 
 def expected_sql() -> dict[str, str]:
-    """Query name -> SQL text for every .sql file in this folder."""
+    """Query name -> SQL text: every .sql file in this folder and the chained queries."""
+    from cartonwise.operators.sql.chain import CHAIN_SQL
+
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
+    out.update(CHAIN_SQL)
     return out
