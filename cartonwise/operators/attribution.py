@@ -106,8 +106,13 @@ def attach_supplier_spec(df: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def measurement_query(attributed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The measurement extract: per parcel, SKU and invoice the largest measures with specs."""
-    ranked = max_per_invoice(invoice_rank(attributed))
+    """The measurement extract: per parcel, SKU and invoice the largest measures with specs.
+
+    The rows are hash-partitioned once by tracking. Every later window and aggregate of the
+    measurement and cleaning steps is keyed by a superset of tracking (invoice rank, per-invoice
+    maximum, distinct, latest per shipment), so they all reuse this one shuffle.
+    """
+    ranked = max_per_invoice(invoice_rank(attributed.repartition("tracking")))
     return (
         attach_supplier_spec(ranked, catalog)
         .select(

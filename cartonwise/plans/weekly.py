@@ -2,14 +2,15 @@
 
 ``WeeklyPlan`` wires the operators together for one set of inputs and one run date. Each property
 is a lazy DataFrame built once; nothing runs until a caller acts on one, except at two cuts:
-the parcel history and the repaired parcels are checkpointed to the shared checkpoint folder.
-Both feed several branches (group statistics joined back to their own rows), so without the cut
-every later stage would re-plan and re-run the whole carrier and attribution lineage, and a lost
-executor would recompute it from the raw feeds.
+the parcel history and the repaired parcels are written to the shared checkpoint folder. Both
+feed several branches (group statistics joined back to their own rows), so without the cut every
+later stage would re-plan and re-run the whole carrier and attribution lineage once per branch,
+and a lost executor would recompute it from the raw feeds.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,15 @@ class WeeklyPlan:
         self._history_override = history
 
     def cut(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and continue from there."""
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
+
+        Unlike an RDD checkpoint, which runs the lineage once to count and again to save, the
+        write runs it once; the table also survives the loss of any executor.
+        """
+        spark = df.sparkSession
+        path = f"{checkpoint_root(spark)}/cartonwise/cuts/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
     # Conforming carrier feeds -------------------------------------------------------------
     @cached_property
