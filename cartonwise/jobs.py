@@ -89,17 +89,7 @@ def sales_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def uom_normalization(spark: SparkSession, input_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from cartonwise.functions.uom import normalize_uom
-
-    lines = InputTables(spark, input_dir).shipping_lines
-    return (
-        lines.select("uom")
-        .filter(F.col("uom").isNotNull())
-        .distinct()
-        .select("uom", normalize_uom(F.col("uom")).alias("uom_norm"))
-    )
+    return _plan(spark, input_dir).uom_codes
 
 
 # Cleaning -------------------------------------------------------------------------------------

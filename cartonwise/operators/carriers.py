@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartonwise.config import RunConfig, add_months
 from cartonwise.functions.dates import parse_text_date, parse_text_timestamp
-from cartonwise.functions.dims import split_dimensions
+from cartonwise.functions.dims import dimension_parts, part_numbers, split_dimensions
 from cartonwise.functions.text import not_blank, to_number
 
 MEASURES = ["weight", "height", "length", "width"]
@@ -60,14 +60,30 @@ def dimension_text_parse(box_log: DataFrame, ups: DataFrame) -> DataFrame:
     return parse_dimensions(texts, "dim_text")
 
 
+def spread_small_input(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-spread an input that arrives in fewer read splits than there are cores.
+
+    A small table written as one Parquet row group is read by one task; its per-row text parsing
+    then runs on one core. Spreading it on several columns (so no single hot value lands in one
+    task) parallelises the parsing. Large inputs, read in many splits, are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *cols)
+    return df
+
+
 def box_measurements(box_log: DataFrame) -> DataFrame:
     """Fallback measurements from the packing log: one row per record with a valid order date.
 
     Dimension text is parsed only when it has at least 5 characters after right-trimming;
     shorter text, and NULL, gives 0 for all three dims.
     """
-    df = valid_date_rows(box_log, "order_date", out="_order_date")
-    h, l, w = split_dimensions(F.col("dimensions"))
+    box_log = spread_small_input(box_log, "tracking", "order_ref", "dimensions")
+    df = valid_date_rows(box_log, "order_date", out="_order_date").withColumn(
+        "_parts", dimension_parts(F.col("dimensions"))
+    )
+    h, l, w = part_numbers(F.col("_parts"))
     usable = F.coalesce(F.length(F.rtrim(F.col("dimensions"))) >= 5, F.lit(False))
     return df.select(
         "tracking",
@@ -171,9 +187,11 @@ def ups_resolved_lines(ups: DataFrame, box: DataFrame, cfg: RunConfig = RunConfi
         *[F.col(d).alias(f"box_{d}") for d in DIMS],
         "order_ref",
     )
-    joined = lines.join(boxes, "tracking", "left")
-    pkg = split_dimensions(F.col("package_dimensions"))
-    keyed = split_dimensions(F.col("keyed_dimensions"))
+    joined = lines.join(boxes, "tracking", "left").withColumns(
+        {"_pkg": dimension_parts(F.col("package_dimensions")), "_keyed": dimension_parts(F.col("keyed_dimensions"))}
+    )
+    pkg = part_numbers(F.col("_pkg"))
+    keyed = part_numbers(F.col("_keyed"))
     priority = (
         F.when(not_blank(F.col("package_dimensions")), F.lit(1))
         .when(F.coalesce(F.length(F.rtrim(F.col("keyed_dimensions"))) >= 5, F.lit(False)), F.lit(2))

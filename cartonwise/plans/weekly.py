@@ -84,9 +84,13 @@ class WeeklyPlan:
     def sales_rows(self) -> DataFrame:
         return attribution.sales_window_scan(self.inputs.sales_facts, self.cfg)
 
+    @cached_property
+    def uom_codes(self) -> DataFrame:
+        return attribution.uom_codes(self.inputs.shipping_lines)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return attribution.attach_sales(self.measurements, self.sales_rows)
+        return attribution.attach_sales(self.measurements, self.sales_rows, self.uom_codes)
 
     # Cleaning -------------------------------------------------------------------------------
     @cached_property
@@ -163,7 +167,7 @@ class WeeklyPlan:
 
     @cached_property
     def cost_log(self) -> DataFrame:
-        return costs.cost_variance(self.shipment_costs)
+        return costs.cost_variance(self.shipment_costs, self.uom_codes)
 
     @cached_property
     def manifest(self) -> DataFrame:
