@@ -67,6 +67,8 @@ def spread_small_input(df: DataFrame, *cols: str) -> DataFrame:
     then runs on one core. Spreading it on several columns (so no single hot value lands in one
     task) parallelises the parsing. Large inputs, read in many splits, are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, *cols)

@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cartonwise.schemas import INPUT_SCHEMAS
+
 # The raw inputs of the weekly jobs.
 INPUT_TABLES = (
     "box_log",
@@ -51,7 +53,7 @@ def read_table(
 
 @dataclass
 class InputTables:
-    """The raw inputs of one run, read from a folder of Parquet tables.
+    """The raw inputs of one run, read from a folder of Parquet tables under declared schemas.
 
     ``overrides`` replaces a table by a DataFrame, e.g. the weekly postage feed extended with
     freshly loaded report files.
@@ -66,7 +68,10 @@ class InputTables:
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._scans:
-            self._scans[name] = self.spark.read.parquet(self.path(name))
+            reader = self.spark.read
+            if name in INPUT_SCHEMAS:
+                reader = reader.schema(INPUT_SCHEMAS[name])
+            self._scans[name] = reader.parquet(self.path(name))
         return self._scans[name]
 
     def path(self, name: str) -> str:
