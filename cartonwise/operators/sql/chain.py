@@ -415,7 +415,35 @@ drift_log AS (
     FROM drift
 )"""
 
-_ALL = [_BOX, _FEED, _FEDEX, _UPS, _USPS, _ATTRIBUTION, _CLEANING, _PREDICTION, _COSTS]
+_SALES = f"""
+monthly AS (
+    SELECT strftime(tran_ts, '%Y-%m') AS month, sku, uom_norm, CAST(coalesce(sum(total_sales), 0) AS DECIMAL(28,2)) AS total_sales
+    FROM (SELECT DISTINCT tran_ts, invoice_ts, tracking, sku, uom_norm, uom_qty, sales_status, total_sales, total_cost FROM repaired)
+    GROUP BY ALL HAVING coalesce(sum(total_sales), 0) <> 0
+),
+month_rank AS (
+    SELECT month, dense_rank() OVER (ORDER BY month) AS m FROM (SELECT DISTINCT month FROM monthly)
+),
+series AS (
+    SELECT s.sku, s.uom_norm, r.m, {round_even('CAST(s.total_sales AS DOUBLE)', 2)} AS v
+    FROM monthly s JOIN month_rank r ON s.month = r.month
+),
+changes AS (
+    SELECT *, (v - lag(v) OVER w) / lag(v) OVER w AS c
+    FROM series WINDOW w AS (PARTITION BY sku, uom_norm ORDER BY m)
+),
+trend AS (
+    SELECT sku, uom_norm, min(m) AS first_m, coalesce(list_sum(list(c ORDER BY m) FILTER (WHERE c IS NOT NULL)), 0.0) AS total
+    FROM changes GROUP BY sku, uom_norm
+),
+sales_trend AS (
+    SELECT sku, uom_norm,
+           CASE WHEN (SELECT count(*) FROM month_rank) - first_m > 0
+                THEN {round_even('total / ((SELECT count(*) FROM month_rank) - first_m)', 2)} ELSE 0.0 END AS trend
+    FROM trend
+)"""
+
+_ALL = [_BOX, _FEED, _FEDEX, _UPS, _USPS, _ATTRIBUTION, _CLEANING, _PREDICTION, _COSTS, _SALES]
 CHAIN = "WITH" + ",".join(_ALL)
 
 # Final SELECT of each query over the chain.
@@ -446,10 +474,78 @@ _FINAL = {
         "p.final_length AS package_length, p.final_width AS package_width, p.final_weight AS billed_weight, "
         "c.cost AS net_charge FROM costs c LEFT JOIN predictions p ON c.sku = p.sku AND c.uom = p.uom"
     ),
-    "monthly_sales": (
-        "SELECT strftime(tran_ts, '%Y-%m') AS month, sku, uom_norm, CAST(coalesce(sum(total_sales), 0) AS DECIMAL(28,2)) AS total_sales "
-        "FROM (SELECT DISTINCT tran_ts, invoice_ts, tracking, sku, uom_norm, uom_qty, sales_status, total_sales, total_cost FROM repaired) "
-        "GROUP BY ALL HAVING coalesce(sum(total_sales), 0) <> 0"
+    "monthly_sales": "SELECT * FROM monthly",
+    "sales_trend": "SELECT * FROM sales_trend",
+    "sku_history_report": "SELECT tran_ts, invoice_ts, tracking, sku, uom, uom_norm, weight, height, length, width FROM history",
+    "sku_prediction_report": (
+        "SELECT sku, uom, uom_norm, final_weight, final_height, final_length, final_width, spec_weight, spec_height, "
+        "spec_length, spec_width, limit_weight, limit_height, limit_length, limit_width FROM predictions"
+    ),
+    "measure_histogram": (
+        "SELECT sku, uom_norm, measure, k * 0.1 AS bin_center, count(*) AS n FROM ("
+        " SELECT sku, uom_norm, measure, CAST(ceil(x / 0.1 - 0.5 - 1e-8) AS BIGINT) AS k FROM ("
+        "  SELECT sku, uom_norm, 'weight' AS measure, weight AS x FROM history UNION ALL"
+        "  SELECT sku, uom_norm, 'height', height FROM history UNION ALL"
+        "  SELECT sku, uom_norm, 'length', length FROM history UNION ALL"
+        "  SELECT sku, uom_norm, 'width', width FROM history) WHERE x IS NOT NULL)"
+        " GROUP BY sku, uom_norm, measure, k"
+    ),
+    "flag_distribution": (
+        "SELECT flag_kind, flag, n, 100.0 * n / total AS pct, printf('%.1f', " + round_even("100.0 * n / total", 1) + ") || '%' AS label FROM ("
+        " SELECT flag_kind, flag, count(*) AS n, sum(count(*)) OVER (PARTITION BY flag_kind) AS total FROM ("
+        "  SELECT 'weight' AS flag_kind, weight_flag AS flag FROM compliance UNION ALL"
+        "  SELECT 'dims', dim_flag FROM compliance) GROUP BY flag_kind, flag)"
+    ),
+    "period_filter": "SELECT * FROM cost_log",
+    "cost_deviation": (
+        "SELECT invoice_ts, tracking, fulfillment_order, sku, uom, uom_qty, cost, estimated_cost, "
+        "cost - estimated_cost AS deviation, CASE WHEN estimated_cost <> 0 THEN "
+        "CAST(cost - estimated_cost AS DOUBLE) / CAST(estimated_cost AS DOUBLE) END AS deviation_ratio FROM cost_log"
+    ),
+    "cost_summary": (
+        "SELECT count(*) FILTER (WHERE cost > estimated_cost) AS above, count(*) FILTER (WHERE cost < estimated_cost) AS below, "
+        "CAST(coalesce(sum(cost), 0) AS DECIMAL(38,2)) AS total_cost, CAST(coalesce(sum(estimated_cost), 0) AS DECIMAL(38,2)) AS total_estimate, "
+        "CASE WHEN coalesce(sum(estimated_cost), 0) <> 0 THEN " + round_even(
+            "100.0 * CAST(coalesce(sum(cost), 0) - coalesce(sum(estimated_cost), 0) AS DOUBLE) / CAST(coalesce(sum(estimated_cost), 0) AS DOUBLE)", 2
+        ) + " END AS gap_pct FROM cost_log"
+    ),
+    "cost_ranking": (
+        "SELECT rank() OVER (ORDER BY deviation_ratio DESC NULLS FIRST) AS rank, tracking, fulfillment_order, sku, uom, uom_qty, "
+        "invoice_ts, cost, estimated_cost, deviation_ratio, CASE WHEN deviation_ratio IS NOT NULL THEN "
+        "printf('%.2f', 100.0 * deviation_ratio) || '%' END AS pct_label FROM ("
+        " SELECT *, cost - estimated_cost AS deviation, CASE WHEN estimated_cost <> 0 THEN "
+        " CAST(cost - estimated_cost AS DOUBLE) / CAST(estimated_cost AS DOUBLE) END AS deviation_ratio FROM cost_log)"
+        " WHERE deviation > 0"
+    ),
+    "drift_detail": (
+        "SELECT run_date, iso_week, sku, uom, weight_change, dims_change, "
+        "CASE WHEN wd > 0 THEN 'up' WHEN wd < 0 THEN 'down' ELSE 'unchanged' END AS weight_status, "
+        "CASE WHEN dd > 0 THEN 'up' WHEN dd < 0 THEN 'down' ELSE 'unchanged' END AS dims_status FROM ("
+        " SELECT *, CASE WHEN weight_change IS NOT NULL THEN sign(weight_change) WHEN catalog_weight = 0 THEN sign(weight - catalog_weight) END AS wd,"
+        " CASE WHEN dims_change IS NOT NULL THEN sign(dims_change) WHEN catalog_dim_sum = 0 THEN sign(dim_sum - catalog_dim_sum) END AS dd"
+        " FROM drift_log)"
+    ),
+    "drift_summary": (
+        "SELECT count(DISTINCT sku) AS skus, count(*) FILTER (WHERE wd > 0) AS weight_up, count(*) FILTER (WHERE wd < 0) AS weight_down, "
+        "count(*) FILTER (WHERE dd > 0) AS dims_up, count(*) FILTER (WHERE dd < 0) AS dims_down FROM ("
+        " SELECT *, CASE WHEN weight_change IS NOT NULL THEN sign(weight_change) WHEN catalog_weight = 0 THEN sign(weight - catalog_weight) END AS wd,"
+        " CASE WHEN dims_change IS NOT NULL THEN sign(dims_change) WHEN catalog_dim_sum = 0 THEN sign(dim_sum - catalog_dim_sum) END AS dd"
+        " FROM drift_log)"
+    ),
+    "drift_drilldown": (
+        "SELECT sku, uom, run_date, weight, catalog_weight, height, catalog_height, length, catalog_length, width, catalog_width, "
+        "weight_change, dims_change FROM drift_log"
+    ),
+    "facet_values": (
+        "SELECT DISTINCT * FROM ("
+        " SELECT 'sku' AS facet, CAST(NULL AS VARCHAR) AS sku, sku AS value FROM history UNION ALL"
+        " SELECT 'uom_norm', sku, uom_norm FROM history UNION ALL"
+        " SELECT 'weight_flag', NULL, weight_flag FROM compliance UNION ALL"
+        " SELECT 'dim_flag', NULL, dim_flag FROM compliance UNION ALL"
+        " SELECT 'run_date', NULL, strftime(run_date, '%Y-%m-%d') FROM drift_log UNION ALL"
+        " SELECT 'drift_week', NULL, CAST(iso_week AS VARCHAR) FROM drift_log UNION ALL"
+        " SELECT 'invoice_date', NULL, strftime(CAST(invoice_ts AS DATE), '%Y-%m-%d') FROM cost_log UNION ALL"
+        " SELECT 'cost_week', NULL, CAST(iso_week AS VARCHAR) FROM cost_log) WHERE value IS NOT NULL"
     ),
     "cost_variance": "SELECT * FROM cost_log",
     "catalog_drift": (
