@@ -18,6 +18,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartonwise.checkpoints import materialize
 from cartonwise.functions.rounding import round_half_even
 
 GROUP = ["sku", "uom"]
@@ -44,7 +45,7 @@ def _neighbours(cells: DataFrame, value_cols: list[str]) -> DataFrame:
 def box_clusters(repaired: DataFrame, eps: float = 1.0, min_points: int = 3, max_rounds: int = 64) -> DataFrame:
     """Cluster label per occupied cell: (sku, uom, c0, c1, c2, cells_n, cluster) with NULL for noise."""
     points = _cells(repaired, eps)
-    cells = points.groupBy(*GROUP, "c0", "c1", "c2").agg(F.count(F.lit(1)).alias("cell_n")).checkpoint(eager=True)
+    cells = materialize(points.groupBy(*GROUP, "c0", "c1", "c2").agg(F.count(F.lit(1)).alias("cell_n")))
     spread = _neighbours(cells, ["cell_n"])
     density = spread.groupBy(*GROUP, F.col("n0").alias("c0"), F.col("n1").alias("c1"), F.col("n2").alias("c2")).agg(
         F.sum("cell_n").alias("_density")
@@ -53,16 +54,18 @@ def box_clusters(repaired: DataFrame, eps: float = 1.0, min_points: int = 3, max
         "core", F.col("_density") >= F.lit(min_points)
     ).drop("_density")
     cell_id = F.concat_ws("_", "c0", "c1", "c2")
-    labels = cells.filter("core").select(*GROUP, "c0", "c1", "c2", cell_id.alias("label")).checkpoint(eager=True)
+    labels = materialize(cells.filter("core").select(*GROUP, "c0", "c1", "c2", cell_id.alias("label")))
     for _ in range(max_rounds):
         spread = _neighbours(labels, ["label"])
         best = spread.groupBy(*GROUP, F.col("n0").alias("c0"), F.col("n1").alias("c1"), F.col("n2").alias("c2")).agg(
             F.min("label").alias("_nl")
         )
-        updated = labels.join(best, [*GROUP, "c0", "c1", "c2"], "left").select(
-            *GROUP, "c0", "c1", "c2", F.least("label", F.coalesce("_nl", "label")).alias("label"),
-            (F.col("_nl") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
+        updated = materialize(
+            labels.join(best, [*GROUP, "c0", "c1", "c2"], "left").select(
+                *GROUP, "c0", "c1", "c2", F.least("label", F.coalesce("_nl", "label")).alias("label"),
+                (F.col("_nl") < F.col("label")).alias("_changed"),
+            )
+        )
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

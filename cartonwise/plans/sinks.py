@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartonwise.checkpoints import materialize
 from cartonwise.operators.ranking import row_positions
 from cartonwise.sources.csv import write_csv_table
 
@@ -87,7 +88,7 @@ def export_chunks(df: DataFrame, out_dir: str, as_of: dt.date, max_rows: int = 5
     )
     if n == 0:
         return chunked
-    chunked = chunked.checkpoint(eager=True)
+    chunked = materialize(chunked)
     k = len(chunk_sizes(n, max_rows))
     folder = f"{out_dir.rstrip('/')}/{stamp}"
     (

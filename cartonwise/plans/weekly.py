@@ -10,14 +10,13 @@ and a lost executor would recompute it from the raw feeds.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cartonwise.config import RunConfig
 from cartonwise.operators import attribution, carriers, cleaning, compliance, costs, drift, prediction, sales
-from cartonwise.plans.workspace import checkpoint_root
+from cartonwise.checkpoints import materialize
 from cartonwise.sources.tables import InputTables
 
 
@@ -28,15 +27,8 @@ class WeeklyPlan:
         self._history_override = history
 
     def cut(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
-
-        Unlike an RDD checkpoint, which runs the lineage once to count and again to save, the
-        write runs it once; the table also survives the loss of any executor.
-        """
-        spark = df.sparkSession
-        path = f"{checkpoint_root(spark)}/cartonwise/cuts/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it."""
+        return materialize(df)
 
     # Conforming carrier feeds -------------------------------------------------------------
     @cached_property

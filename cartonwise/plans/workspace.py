@@ -1,39 +1,22 @@
 """Where the jobs keep their published tables, logs and restart state.
 
-Everything lives under the shared folder the cluster names in ``spark.checkpoint.dir``, so a job
-restarted on another machine finds its state, and ``DataFrame.checkpoint()`` cuts lineage there.
-Only a local session without that setting gets a private temporary folder (as in tests).
+Each input data set gets its own folder under the shared checkpoint folder (see
+``cartonwise.checkpoints``), so runs over different inputs never mix their state.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[int, str] = {}
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder; the jobs keep their state there")
-    key = id(sc)
-    if key not in _LOCAL_FALLBACK:
-        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="cartonwise-")
-        sc.setCheckpointDir(_LOCAL_FALLBACK[key] + "/rdd")
-        spark.conf.set("spark.checkpoint.dir", _LOCAL_FALLBACK[key])
-    return _LOCAL_FALLBACK[key]
+from cartonwise.checkpoints import checkpoint_root
 
 
 def workspace(spark: SparkSession, input_dir: str, *parts: str) -> str:
     """A folder for one input data set's outputs, e.g. ``workspace(spark, dir, "logs", "cost")``."""
     tag = hashlib.sha1(input_dir.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "cartonwise", tag, *parts])
+
+
+__all__ = ["workspace", "checkpoint_root"]
