@@ -443,7 +443,14 @@ sales_trend AS (
     FROM trend
 )"""
 
-_ALL = [_BOX, _FEED, _FEDEX, _UPS, _USPS, _ATTRIBUTION, _CLEANING, _PREDICTION, _COSTS, _SALES]
+_BACKFILL = """
+zeroed_all AS (
+    SELECT * REPLACE (nullif(weight, 0) AS weight, nullif(height, 0) AS height, nullif(length, 0) AS length,
+                      nullif(width, 0) AS width)
+    FROM enriched
+)"""
+
+_ALL = [_BOX, _FEED, _FEDEX, _UPS, _USPS, _ATTRIBUTION, _CLEANING, _PREDICTION, _COSTS, _SALES, _BACKFILL]
 CHAIN = "WITH" + ",".join(_ALL)
 
 # Final SELECT of each query over the chain.
@@ -476,6 +483,22 @@ _FINAL = {
     ),
     "monthly_sales": "SELECT * FROM monthly",
     "sales_trend": "SELECT * FROM sales_trend",
+    "invoice_backfill": (
+        "SELECT tran_ts, invoice_ts, tracking, sku, uom, uom_norm, uom_qty, "
+        "first_value(weight IGNORE NULLS) OVER w AS weight, first_value(height IGNORE NULLS) OVER w AS height, "
+        "first_value(length IGNORE NULLS) OVER w AS length, first_value(width IGNORE NULLS) OVER w AS width "
+        "FROM zeroed_all "
+        "WINDOW w AS (PARTITION BY tran_ts, tracking, sku, uom_norm ORDER BY invoice_ts DESC NULLS LAST, uom NULLS LAST, "
+        "uom_qty NULLS LAST, invoice_rank NULLS LAST, weight NULLS LAST, height NULLS LAST, length NULLS LAST, width NULLS LAST, "
+        "spec_weight NULLS LAST, spec_height NULLS LAST, spec_length NULLS LAST, spec_width NULLS LAST, base_unit NULLS LAST, "
+        "sales_status NULLS LAST, total_sales NULLS LAST, total_cost NULLS LAST "
+        "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) "
+        "QUALIFY row_number() OVER w = 1"
+    ),
+    "previous_week_window": (
+        "SELECT *, 'June 9th thru June 15th' AS period_label FROM usps_weekly "
+        "WHERE CAST(postmark_ts AS DATE) BETWEEN DATE '2025-06-09' AND DATE '2025-06-15'"
+    ),
     "sku_history_report": "SELECT tran_ts, invoice_ts, tracking, sku, uom, uom_norm, weight, height, length, width FROM history",
     "sku_prediction_report": (
         "SELECT sku, uom, uom_norm, final_weight, final_height, final_length, final_width, spec_weight, spec_height, "
@@ -556,3 +579,19 @@ _FINAL = {
 }
 
 CHAIN_SQL = {name: f"{CHAIN}\n{final}" for name, final in _FINAL.items()}
+
+
+def _null_profile_sql() -> str:
+    from cartonwise.schemas import INPUT_SCHEMAS
+
+    parts = []
+    for table, ddl in INPUT_SCHEMAS.items():
+        for column in [c.strip().split(" ")[0] for c in ddl.split(", ")]:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+                f"count(*) FILTER (WHERE \"{column}\" IS NULL) AS null_count, count(*) AS row_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHAIN_SQL["null_profile"] = _null_profile_sql()
