@@ -223,6 +223,11 @@ def flag_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.flag_distribution(_plan(spark, input_dir).flags)
 
 
+def compliance_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compliance metrics with the last four months of revenue and the trend (all flags)."""
+    return reports.compliance_report(_plan(spark, input_dir).metrics())
+
+
 def period_filter(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.period_filter(_plan(spark, input_dir).cost_log)
 

@@ -35,6 +35,32 @@ def after_cutoff(col, cutoff: dt.date):
     return col > F.lit(cutoff)
 
 
+def lookback_window(df: DataFrame, col: str, as_of: dt.date, months: int = 0, days: int = 0,
+                    inclusive: bool = False, upper: bool = False) -> DataFrame:
+    """Keep a trailing period of ``col`` before ``as_of``.
+
+    Invoice windows exclude the cutoff day (``inclusive=False``); order and sales windows include
+    it. ``upper`` also drops rows after ``as_of``. The bounds are literals, so the filter reaches
+    the Parquet scan.
+    """
+    cutoff = add_months(as_of, -months) - dt.timedelta(days=days)
+    day = F.to_date(F.col(col))
+    keep = day >= F.lit(cutoff) if inclusive else day > F.lit(cutoff)
+    if upper:
+        keep = keep & (day <= F.lit(as_of))
+    return df.filter(keep)
+
+
+def tracking_key(carrier: str, df: DataFrame):
+    """The parcel key of a carrier's rows: FedEx prefix followed by id (NULL if either is NULL),
+    USPS without apostrophes, UPS and the packing log as given."""
+    if carrier == "fedex":
+        return F.concat(F.col("tracking_prefix"), F.col("tracking_id"))
+    if carrier == "usps":
+        return F.regexp_replace("tracking", "'", "")
+    return F.col("tracking")
+
+
 def valid_date_rows(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Keep rows whose text column parses as a date; optionally add the parsed date as ``out``."""
     parsed = parse_text_date(F.col(col))
@@ -110,7 +136,7 @@ def usps_feed(monthly: DataFrame, weekly: DataFrame, cfg: RunConfig = RunConfig(
             feed.select(
                 F.col("postmark_ts").cast("timestamp_ntz").alias("tran_ts"),
                 parse_text_timestamp(F.col("transaction_ts")).alias("invoice_ts"),
-                F.regexp_replace("tracking", "'", "").alias("tracking"),
+                tracking_key("usps", feed).alias("tracking"),
                 *MEASURES,
                 "net_charge",
             )
@@ -124,7 +150,7 @@ def usps_feed(monthly: DataFrame, weekly: DataFrame, cfg: RunConfig = RunConfig(
 
 def fedex_tracking(fedex: DataFrame):
     """FedEx tracking is the prefix followed by the id; NULL when either part is NULL."""
-    return F.concat(F.col("tracking_prefix"), F.col("tracking_id"))
+    return tracking_key("fedex", fedex)
 
 
 def fedex_measurements(fedex: DataFrame, box: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:

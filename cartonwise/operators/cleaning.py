@@ -102,6 +102,30 @@ def weight_mode_imputation(latest: DataFrame) -> DataFrame:
     return impute_mode(zero_to_null(latest), "weight")
 
 
+# Columns a usable parcel row must have; height may be missing (it becomes 0).
+REQUIRED_COLUMNS = ["tran_ts", "tracking", "sku", "uom_norm", "weight", "length", "width"]
+
+
+def drop_incomplete(df: DataFrame, required: list[str] = REQUIRED_COLUMNS,
+                    fill: list[str] = MEASURES + SPEC_COLUMNS) -> DataFrame:
+    """Drop rows lacking a required column, then set the remaining NULL measures and specs to 0."""
+    return df.dropna(subset=required).withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in fill})
+
+
+def coerce_types(df: DataFrame) -> DataFrame:
+    """Pack quantity to one decimal place (half to even); measures stay doubles."""
+    return df.withColumn("uom_qty", round_half_even(F.col("uom_qty").cast("double"), 1))
+
+
+def sort_dimensions(df: DataFrame, triples: list[tuple[str, str, str]]) -> DataFrame:
+    """Remove box orientation: each (height, length, width) triple sorted largest first."""
+    out = {}
+    for triple in triples:
+        for name, value in zip(triple, sorted_triple(*[F.col(c) for c in triple])):
+            out[name] = value
+    return df.withColumns(out)
+
+
 def parcel_history(imputed: DataFrame) -> DataFrame:
     """Complete, typed, orientation-free measurements per shipment (before outlier repair).
 
@@ -109,17 +133,15 @@ def parcel_history(imputed: DataFrame) -> DataFrame:
     Spec gaps become 0, text and money stay NULL. ``uom_qty`` is rounded to one place. Measured
     dims and spec dims are each sorted so height >= length >= width.
     """
-    kept = imputed.dropna(subset=["tran_ts", "tracking", "sku", "uom_norm", "weight", "length", "width"])
-    filled = kept.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(0.0)) for c in MEASURES + SPEC_COLUMNS}
-    ).withColumn("uom_qty", round_half_even(F.col("uom_qty"), 1))
-    h, l, w = sorted_triple(F.col("height"), F.col("length"), F.col("width"))
-    sh, sl, sw = sorted_triple(F.col("spec_height"), F.col("spec_length"), F.col("spec_width"))
-    return filled.select(
+    cleaned = sort_dimensions(
+        coerce_types(drop_incomplete(imputed)),
+        [("height", "length", "width"), ("spec_height", "spec_length", "spec_width")],
+    )
+    return cleaned.select(
         "tran_ts", "invoice_ts", "tracking", "sku", "uom", "uom_norm", "uom_qty",
-        "weight", h.alias("height"), l.alias("length"), w.alias("width"),
-        "invoice_rank", "spec_weight", sh.alias("spec_height"), sl.alias("spec_length"),
-        sw.alias("spec_width"), "base_unit", "sales_status", "total_sales", "total_cost",
+        "weight", "height", "length", "width",
+        "invoice_rank", "spec_weight", "spec_height", "spec_length",
+        "spec_width", "base_unit", "sales_status", "total_sales", "total_cost",
     )
 
 

@@ -35,6 +35,16 @@ def tolerance_limits(spec_prefix: str = "spec_") -> dict:
     return limits
 
 
+def prediction_alerts(df: DataFrame) -> DataFrame:
+    """Flag each predicted measure strictly outside [spec, limit]; a zero spec weight clears all."""
+    base = F.coalesce(F.col("base_unit"), F.lit(True))
+    alerts = {}
+    for m in MEASURES:
+        outside = (F.col(m) < F.col(f"spec_{m}")) | (F.col(m) > F.col(f"limit_{m}"))
+        alerts[f"alert_{m}"] = F.coalesce(base & outside & (F.col("spec_weight") != F.lit(0.0)), F.lit(False))
+    return df.withColumns(alerts)
+
+
 def prediction_table(modal: DataFrame, spec: DataFrame) -> DataFrame:
     """Modal box per (sku, uom) with supplier limits and out-of-band alerts for base units.
 
@@ -48,11 +58,7 @@ def prediction_table(modal: DataFrame, spec: DataFrame) -> DataFrame:
     base = F.col("base_unit")
     specs = {f"spec_{m}": F.when(base, F.col(f"spec_{m}")) for m in MEASURES}
     with_spec = joined.withColumns(specs).withColumns(tolerance_limits())
-    alerts = {}
-    for m in MEASURES:
-        outside = (F.col(m) < F.col(f"spec_{m}")) | (F.col(m) > F.col(f"limit_{m}"))
-        alerts[f"alert_{m}"] = F.coalesce(base & outside & (F.col("spec_weight") != F.lit(0.0)), F.lit(False))
-    return with_spec.withColumns(alerts).select(
+    return prediction_alerts(with_spec).select(
         "sku",
         "uom",
         normalize_uom(F.col("uom")).alias("uom_norm"),

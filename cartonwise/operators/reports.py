@@ -109,6 +109,19 @@ def flag_distribution(metrics: DataFrame) -> DataFrame:
     )
 
 
+def compliance_report(metrics: DataFrame, weight_flags: Sequence[str] = (), dim_flags: Sequence[str] = (),
+                      months: int = 4) -> DataFrame:
+    """Metrics rows with the chosen weight and dims flags (empty: all), showing medians, limits,
+    flags, the last ``months`` monthly revenue columns and the trend, with a negative-trend mark."""
+    month_cols = sorted(c for c in metrics.columns if len(c) == 7 and c[4] == "-" and c[:4].isdigit())[-months:]
+    rows = metrics.filter(_in(F.col("weight_flag"), weight_flags) & _in(F.col("dim_flag"), dim_flags))
+    return rows.select(
+        "sku", "uom_norm", "base_unit", "weight", "spec_weight", "limit_weight", "dim_sum", "spec_dim_sum",
+        "limit_dim_sum", "weight_flag", "dim_flag", *[F.col(f"`{m}`").alias(m) for m in month_cols], "trend",
+        F.coalesce(F.col("trend") < 0, F.lit(False)).alias("trend_down"),
+    )
+
+
 def period_filter(cost_log: DataFrame, dates: Sequence[dt.date] = (), weeks: Sequence[int] = ()) -> DataFrame:
     """Cost rows in the chosen invoice dates and ISO weeks (both must hold; empty keeps all)."""
     return cost_log.filter(_in(F.to_date("invoice_ts"), dates) & _in(F.col("iso_week"), weeks))

@@ -78,3 +78,13 @@ def test_report_ingest_is_once_per_file(spark, data_dir):
     again = jobs.usps_report_ingest(spark, folder).count()
     streamed = jobs.usps_report_ingest_stream(spark, folder).count()
     assert first == again == streamed > 0
+
+
+def test_read_xlsx_reports_from_a_folder(spark, tmp_path):
+    (tmp_path / "week1.xlsx").write_bytes(make_workbook([["'9400333", 45817.5, "2025-06-09 17:39:19", 1.0, 2.0, 3.0, 4.0, 5.0]]))
+    (tmp_path / "broken.xlsx").write_bytes(b"made-up broken workbook for the test")
+    (tmp_path / "note.txt").write_bytes(b"ignored")
+    from cartonwise.sources.xlsx import read_xlsx_reports
+
+    rows = read_xlsx_reports(spark, str(tmp_path)).collect()
+    assert sorted((r.file_name, r.error is None) for r in rows) == [("broken.xlsx", False), ("week1.xlsx", True)]
