@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cartonwise.config import RunConfig
@@ -97,7 +98,13 @@ class WeeklyPlan:
     def history(self) -> DataFrame:
         if self._history_override is not None:
             return self._history_override
-        return self.cut(cleaning.parcel_history(self.imputed))
+        # The mode imputation reads the latest rows twice (group modes, then the rows they fill),
+        # so they are kept in executor memory (spilling to disk) only while the history is written.
+        latest = self.latest.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self.cut(cleaning.parcel_history(cleaning.weight_mode_imputation(latest)))
+        finally:
+            latest.unpersist()
 
     @cached_property
     def masked(self) -> DataFrame:
