@@ -17,7 +17,7 @@ from cartonwise.config import RunConfig
 from cartonwise.operators import carriers, cleaning, clustering, forecast, reports, sketches, weight_model
 from cartonwise.plans import runs
 from cartonwise.plans.ingest import ReportStore
-from cartonwise.plans.sinks import export_chunks, write_snapshot
+from cartonwise.plans.sinks import export_chunks
 from cartonwise.plans.weekly import WeeklyPlan
 from cartonwise.plans.workspace import workspace
 from cartonwise.sources.csv import read_csv_table, write_csv_table
@@ -111,8 +111,8 @@ def weight_mode_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def parcel_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish the parcel history (replacing the previous snapshot) and return it as written."""
-    p = _plan(spark, input_dir)
-    return write_snapshot(cleaning.parcel_history(p.imputed), workspace(spark, input_dir, "history"))
+    plan = WeeklyPlan(InputTables(spark, input_dir), RunConfig(), history_path=workspace(spark, input_dir, "history"))
+    return plan.history
 
 
 def iqr_outlier_mask(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -18,14 +18,19 @@ from pyspark.sql import DataFrame
 from cartonwise.config import RunConfig
 from cartonwise.operators import attribution, carriers, cleaning, compliance, costs, drift, prediction, sales
 from cartonwise.checkpoints import materialize
+from cartonwise.plans.sinks import write_snapshot
 from cartonwise.sources.tables import InputTables
 
 
 class WeeklyPlan:
-    def __init__(self, inputs: InputTables, cfg: RunConfig = RunConfig(), history: DataFrame | None = None):
+    def __init__(self, inputs: InputTables, cfg: RunConfig = RunConfig(), history: DataFrame | None = None,
+                 history_path: str | None = None):
+        """``history`` replaces the parcel history by a given table; ``history_path`` publishes the
+        computed history there (replacing the previous snapshot) instead of a scratch table."""
         self.inputs = inputs
         self.cfg = cfg
         self._history_override = history
+        self._history_path = history_path
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it."""
@@ -102,7 +107,10 @@ class WeeklyPlan:
         # so they are kept in executor memory (spilling to disk) only while the history is written.
         latest = self.latest.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self.cut(cleaning.parcel_history(cleaning.weight_mode_imputation(latest)))
+            rows = cleaning.parcel_history(cleaning.weight_mode_imputation(latest))
+            if self._history_path is None:
+                return self.cut(rows)
+            return write_snapshot(rows, self._history_path)
         finally:
             latest.unpersist()
 
