@@ -15,21 +15,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Batch jobs: no web UI server and no console progress bar (set them on the command line
-    # to get them back).
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(app_name: str = "cartonwise", checkpoint_dir: str | None = None,
-                  shuffle_partitions: int | None = None, master: str | None = None) -> SparkSession:
-    """Session with the recommended settings; ``checkpoint_dir`` is the shared state folder."""
+                  shuffle_partitions: int | None = None, master: str | None = None,
+                  ui: bool = False) -> SparkSession:
+    """Session with the recommended settings; ``checkpoint_dir`` is the shared state folder.
+
+    Batch runs start without the web UI and console progress bar unless ``ui`` is set.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    builder = builder.config("spark.ui.enabled", str(ui).lower()).config(
+        "spark.ui.showConsoleProgress", str(ui).lower()
+    )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
