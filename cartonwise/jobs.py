@@ -354,6 +354,7 @@ def prediction_log_append(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def weekly_prediction_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The prediction log rebuilt for every Monday from 2025-03-03 to 2025-06-16, resumable."""
     dates = runs.mondays(dt.date(2025, 3, 3), dt.date(2025, 6, 16))
     return runs.weekly_prediction_backfill(InputTables(spark, input_dir), workspace(spark, input_dir, "backfill"), dates)
 
