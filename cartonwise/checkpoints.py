@@ -29,7 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if key not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="cartonwise-")
         sc.setCheckpointDir(_LOCAL_FALLBACK[key] + "/rdd")
-        spark.conf.set("spark.checkpoint.dir", _LOCAL_FALLBACK[key])
     return _LOCAL_FALLBACK[key]
 
 
