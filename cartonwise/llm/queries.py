@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartonwise.llm.decontaminate import find_contamination
 from cartonwise.llm.quality_rules import apply_quality_rules, train_quality_model
 
 
@@ -16,3 +18,17 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     model = train_quality_model(docs, read(spark, folder, "labels"))
     return apply_quality_rules(docs, model).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that every document shares with benchmark items in passages of ten words or more."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = find_contamination(docs, read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"]).alias("n_hit"),
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
+        (F.size("hit_spans") > 0).alias("contaminated"),
+    )
