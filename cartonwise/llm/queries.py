@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonwise.llm.decontaminate import find_contamination
+from cartonwise.llm.near_dedup import near_duplicates
 from cartonwise.llm.quality_rules import apply_quality_rules, train_quality_model
 
 
@@ -32,3 +33,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it is the one kept."""
+    return near_duplicates(read(spark, folder, "documents"))
