@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonwise.llm.decontaminate import find_contamination
+from cartonwise.llm.line_dedup import remove_repeated_chunks
 from cartonwise.llm.near_dedup import near_duplicates
+from cartonwise.llm.packing import pack_documents
 from cartonwise.llm.quality_rules import apply_quality_rules, train_quality_model
 
 
@@ -38,3 +42,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and whether it is the one kept."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier document has."""
+    return remove_repeated_chunks(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents, packed in order into sequences of at most 1024 tokens."""
+    pieces = pack_documents(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
