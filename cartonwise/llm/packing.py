@@ -45,13 +45,14 @@ def _encoder(ranks: bytes):
     return _ENCODERS[key]
 
 
-def choose_cuts(cuts: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
+def choose_cuts(cuts: np.ndarray, penalties: np.ndarray, length: int, open_end: bool = False) -> list[int]:
     """The ends of the sequences of the cheapest packing of [0, cuts[-1]).
 
-    ``cuts`` are the possible ends, rising, at most ``length`` apart; the last one is always used.
+    ``cuts`` are the possible ends, rising, at most ``length`` apart; the last one is always used. With
+    ``open_end`` the last sequence is not padded, so the others are filled first.
     """
     ends, extra = cuts.tolist(), penalties.tolist()
-    come_from = [0] * len(ends)
+    come_from, costs = [0] * len(ends), [0] * len(ends)
     # Entries (place, cost + place, number of the cut); costs rise from left to right.
     queue = deque([(0, 0, -1)])
     for k, end in enumerate(ends):
@@ -59,9 +60,13 @@ def choose_cuts(cuts: np.ndarray, penalties: np.ndarray, length: int) -> list[in
             queue.popleft()
         _, least, come_from[k] = queue[0]
         value = least + length + extra[k]
+        costs[k] = value - end
         while queue and queue[-1][1] >= value:
             queue.pop()
         queue.append((end, value, k))
+    if open_end and ends[-1] > length:
+        first = int(np.searchsorted(cuts, ends[-1] - length))
+        come_from[-1] = min(range(first, len(ends) - 1), key=costs.__getitem__)
     chosen, k = [], len(ends) - 1
     while k >= 0:
         chosen.append(ends[k])
@@ -96,7 +101,7 @@ class _Stream:
         where = np.concatenate([cuts, inner])
         cost = np.concatenate([np.where(np.isin(cuts, doc_ends), 0, SENTENCE_CUT), np.full(len(inner), INNER_CUT)])
         order = np.argsort(where, kind="stable")
-        bounds = choose_cuts(where[order], cost[order], self.length)
+        bounds = choose_cuts(where[order], cost[order], self.length, open_end=True)
         if last:
             bounds = _tail_in_powers(bounds, self.length)
         elif len(bounds) > 2:
