@@ -110,7 +110,7 @@ class _Stream:
             return tokens[:0], []
         done = bounds[-1]
         sequence_starts = np.array([0, *bounds[:-1]])
-        pieces = np.union1d(sequence_starts, starts[starts < done])
+        pieces = np.union1d(sequence_starts, starts[(starts >= 0) & (starts < done)])
         sequence = np.searchsorted(sequence_starts, pieces, side="right") - 1
         document = np.searchsorted(starts, pieces, side="right") - 1
         sizes = np.diff(pieces, append=done)
