@@ -44,7 +44,9 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray, words: Words) -> np.n
     breaks = np.flatnonzero(data == 10)
     starts = np.union1d(offsets[:-1], breaks + 1)
     starts = starts[starts < len(data)]
-    ends = np.minimum(np.append(starts[1:], len(data)), len(data))
+    if len(starts) == 0:
+        return starts
+    ends = np.append(starts[1:], len(data))
     ends = ends - ((ends > starts) & (data[np.maximum(ends - 1, 0)] == 10))
     worded = np.searchsorted(words.starts, starts) < np.searchsorted(words.starts, ends)
     starts, ends = starts[worded], ends[worded]

@@ -12,6 +12,7 @@ from cartonwise.llm.line_dedup import remove_repeated_chunks
 from cartonwise.llm.near_dedup import near_duplicates
 from cartonwise.llm.packing import pack_documents
 from cartonwise.llm.quality_rules import apply_quality_rules, train_quality_model
+from cartonwise.llm.weak_labels import score_quality, train_quality_scorer
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,3 +54,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents, packed in order into sequences of at most 1024 tokens."""
     pieces = pack_documents(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of being good for every document, learned from heuristics and reviewed labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    reviews = read(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return score_quality(docs, train_quality_scorer(docs, reviews)[1]).drop("text")
