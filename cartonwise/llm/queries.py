@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonwise.llm.decontaminate import find_contamination
+from cartonwise.llm.language_model import score_documents
 from cartonwise.llm.line_dedup import remove_repeated_chunks
 from cartonwise.llm.near_dedup import near_duplicates
 from cartonwise.llm.packing import pack_documents
 from cartonwise.llm.quality_rules import apply_quality_rules, train_quality_model
+from cartonwise.llm.repeats import remove_repeats
 from cartonwise.llm.weak_labels import score_quality, train_quality_scorer
 
 
@@ -61,3 +63,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     reviews = read(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     return score_quality(docs, train_quality_scorer(docs, reviews)[1]).drop("text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document; the model learns from those whose id hashes to 0, 2, 3 or 4."""
+    train = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) != 1
+    scores = score_documents(read(spark, folder, "documents"), train)
+    return scores.withColumn("held_out", ~F.col("trained")).drop("trained")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 400-byte passages that stand anywhere else too."""
+    found = remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
