@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartonwise.llm.decontaminate import find_contamination
+from cartonwise.llm.html_text import extract_pages
 from cartonwise.llm.language_model import score_documents
 from cartonwise.llm.line_dedup import remove_repeated_chunks
 from cartonwise.llm.near_dedup import near_duplicates
@@ -76,3 +77,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 400-byte passages that stand anywhere else too."""
     found = remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page, laid out as a reader sees it."""
+    return extract_pages(read(spark, folder, "pages"))
