@@ -20,9 +20,10 @@ def parse_text_date(col: Column) -> Column:
 
 def parse_text_timestamp(col: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or 'M/D/YYYY H:MM' text as a zoneless timestamp, else NULL."""
-    return F.when(
-        col.rlike(ISO_DATETIME), F.to_timestamp_ntz(F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")))
-    ).when(col.rlike(US_DATETIME), F.to_timestamp_ntz(F.try_to_timestamp(col, F.lit("M/d/yyyy H:mm"))))
+    as_iso = F.regexp_replace(col, r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2})$", "$3-$1-$2 $4:00")
+    return F.when(col.rlike(ISO_DATETIME), col.try_cast("timestamp_ntz")).when(
+        col.rlike(US_DATETIME), as_iso.try_cast("timestamp_ntz")
+    )
 
 
 def iso_week(col: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 import uuid
 
+from cartonwise.checkpoints import materialize
 from cartonwise.config import RunConfig
 from cartonwise.operators import carriers, cleaning, clustering, forecast, reports, sketches, weight_model
 from cartonwise.plans import runs
@@ -144,6 +145,12 @@ def median_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     return _plan(spark, input_dir).repaired
 
 
+def original_measurements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each parcel's measures before outlier repair beside the repaired ones."""
+    plan = _plan(spark, input_dir)
+    return cleaning.original_measurements(plan.history, plan.repaired)
+
+
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """NULL count per column of every raw input table, with row counts."""
     t = InputTables(spark, input_dir)
@@ -273,6 +280,12 @@ def period_filter(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.period_filter(_plan(spark, input_dir).cost_log)
 
 
+def period_filter_chosen(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cost log rows of three chosen invoice dates that lie in two chosen ISO weeks."""
+    dates = [dt.date(2025, 6, 4), dt.date(2025, 6, 10), dt.date(2025, 6, 12)]
+    return reports.period_filter(_plan(spark, input_dir).cost_log, dates, [24, 25])
+
+
 def drift_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """SKUs compared and drift rows whose weight or dims went up or down."""
     return reports.drift_summary(_plan(spark, input_dir).drift)
@@ -288,6 +301,13 @@ def drift_drilldown(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.drift_drilldown(_plan(spark, input_dir).drift)
 
 
+def drift_drilldown_chosen(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predicted beside catalog measures for the SKUs and units whose weight went up."""
+    drift = materialize(_plan(spark, input_dir).drift)
+    heavier = reports.drift_detail(drift).filter("weight_status = 'up'").select("sku", "uom")
+    return reports.drift_drilldown(drift, heavier)
+
+
 def cost_deviation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Dollar and relative deviation of billed from estimated cost per cost row."""
     return reports.cost_deviation(_plan(spark, input_dir).cost_log)
@@ -303,6 +323,11 @@ def cost_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.cost_ranking(reports.cost_deviation(_plan(spark, input_dir).cost_log))
 
 
+def cost_ranking_under(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Savings ranked by relative deviation, largest first, with percent labels."""
+    return reports.cost_ranking(reports.cost_deviation(_plan(spark, input_dir).cost_log), "under")
+
+
 def previous_week_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Postage rows of the previous Monday-to-Sunday week with the period label."""
     return reports.previous_week_window(InputTables(spark, input_dir).usps_weekly, RunConfig().as_of)
@@ -389,7 +414,7 @@ def usps_report_ingest_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     """The report loader as a restartable stream over arriving files."""
     return incremental.report_ingest_stream(
         spark, input_dir, _stream_folder(spark, input_dir), RunConfig().as_of,
-        _schema(spark, input_dir, "usps_report_files"), max_files=1,
+        _schema(spark, input_dir, "usps_report_files"),
     )
 
 
@@ -397,7 +422,7 @@ def invoice_charge_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     """FedEx and UPS charge totals per parcel kept current as lines arrive."""
     return incremental.invoice_charge_stream(
         spark, input_dir, _stream_folder(spark, input_dir),
-        _schema(spark, input_dir, "fedex_invoices"), _schema(spark, input_dir, "ups_invoices"), max_files=1,
+        _schema(spark, input_dir, "fedex_invoices"), _schema(spark, input_dir, "ups_invoices"),
     )
 
 
@@ -406,7 +431,6 @@ def ups_measurement_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     box = carriers.box_measurements(InputTables(spark, input_dir).box_log)
     return incremental.ups_measurement_stream(
         spark, input_dir, _stream_folder(spark, input_dir), _schema(spark, input_dir, "ups_invoices"), box,
-        max_files=1,
     )
 
 
@@ -416,7 +440,7 @@ def cost_overrun_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     schemas = {n: _schema(spark, input_dir, n) for n in names}
     shipping = InputTables(spark, input_dir).shipping_lines
     return incremental.cost_overrun_stream(
-        spark, input_dir, _stream_folder(spark, input_dir), schemas, shipping, max_files=1
+        spark, input_dir, _stream_folder(spark, input_dir), schemas, shipping
     )
 
 
@@ -447,3 +471,8 @@ def monthly_sales_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 def weight_model_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Missing weights filled by a linear model of dims, pack size and spec."""
     return weight_model.weight_model_imputation(_plan(spark, input_dir).latest)
+
+
+def weight_model_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Mean absolute error of the learned weight model and of the group mode on held-out parcels."""
+    return weight_model.holdout_error(materialize(_plan(spark, input_dir).latest))

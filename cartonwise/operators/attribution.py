@@ -132,12 +132,7 @@ def sales_window_scan(sales: DataFrame, cfg: RunConfig = RunConfig()) -> DataFra
 
 
 def uom_codes(shipping: DataFrame) -> DataFrame:
-    """Each distinct unit spelling of the order lines with its normalised code.
-
-    Units come from the order lines, so this small table covers every unit a parcel can carry.
-    Normalising the few distinct spellings once and joining the codes back (a broadcast when AQE
-    measures the table small) replaces a dozen regular-expression rewrites on every parcel row.
-    """
+    """Each distinct unit spelling of the order lines with its normalised code."""
     return (
         shipping.select("uom")
         .filter(F.col("uom").isNotNull())
@@ -146,18 +141,10 @@ def uom_codes(shipping: DataFrame) -> DataFrame:
     )
 
 
-def add_uom_norm(df: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``uom_norm`` from a ``uom_codes`` table (NULL for a NULL or unknown unit)."""
-    c = codes.select(F.col("uom").alias("_code_uom"), F.col("uom_norm").alias("_code_norm"))
-    joined = df.join(c, df["uom"] == c["_code_uom"], "left")
-    return joined.withColumn("uom_norm", F.col("_code_norm")).drop("_code_uom", "_code_norm")
-
-
-def attach_sales(measurements: DataFrame, sales: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def attach_sales(measurements: DataFrame, sales: DataFrame) -> DataFrame:
     """Left-join sales on (tracking, sku = parent_sku), exactly; adds the normalised unit.
 
     Repeated sales rows repeat the parcel. The join key starts with tracking, a per-parcel value.
-    With ``codes`` (see ``uom_codes``) the unit code is looked up instead of computed per row.
     """
     s = sales.select(
         F.col("tracking").alias("_s_tracking"),
@@ -171,11 +158,7 @@ def attach_sales(measurements: DataFrame, sales: DataFrame, codes: DataFrame | N
         (measurements["tracking"] == s["_s_tracking"]) & (measurements["sku"] == s["_s_sku"]),
         "left",
     )
-    if codes is None:
-        joined = joined.withColumn("uom_norm", normalize_uom(F.col("uom")))
-    else:
-        joined = add_uom_norm(joined, codes)
-    return joined.select(
+    return joined.withColumn("uom_norm", normalize_uom(F.col("uom"))).select(
         "tran_ts", "invoice_ts", "tracking", "sku", "uom", "uom_norm",
         "uom_qty", "invoice_rank", *MEASURES, *SPEC_COLUMNS, "base_unit",
         "sales_status", "total_sales", "total_cost",

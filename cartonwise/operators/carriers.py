@@ -86,28 +86,12 @@ def dimension_text_parse(box_log: DataFrame, ups: DataFrame) -> DataFrame:
     return parse_dimensions(texts, "dim_text")
 
 
-def spread_small_input(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-spread an input that arrives in fewer read splits than there are cores.
-
-    A small table written as one Parquet row group is read by one task; its per-row text parsing
-    then runs on one core. Spreading it on several columns (so no single hot value lands in one
-    task) parallelises the parsing. Large inputs, read in many splits, are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *cols)
-    return df
-
-
 def box_measurements(box_log: DataFrame) -> DataFrame:
     """Fallback measurements from the packing log: one row per record with a valid order date.
 
     Dimension text is parsed only when it has at least 5 characters after right-trimming;
     shorter text, and NULL, gives 0 for all three dims.
     """
-    box_log = spread_small_input(box_log, "tracking", "order_ref", "dimensions")
     df = valid_date_rows(box_log, "order_date", out="_order_date").withColumn(
         "_parts", dimension_parts(F.col("dimensions"))
     )

@@ -145,20 +145,27 @@ def parcel_history(imputed: DataFrame) -> DataFrame:
     )
 
 
-def original_measurements(history: DataFrame) -> DataFrame:
-    """The pre-repair measures as ``*_original``, keyed by tracking, sku and uom."""
-    return history.select("tracking", "sku", "uom", *[F.col(m).alias(f"{m}_original") for m in MEASURES])
+def original_measurements(history: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Every parcel's measures before repair, as ``*_original``, beside the repaired ones."""
+    keys = ["tracking", "sku", "uom_norm"]
+    before = history.select(*(F.col(c).alias(f"_{c}") for c in keys), "uom", *[F.col(m).alias(f"{m}_original") for m in MEASURES])
+    same = [F.col(f"_{c}").eqNullSafe(F.col(c)) for c in keys]
+    return before.join(repaired.select(*keys, *MEASURES), same[0] & same[1] & same[2]).select(
+        "tracking", "sku", "uom", "uom_norm", *[f"{m}_original" for m in MEASURES], *MEASURES)
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], col: str, qs: list[float]) -> DataFrame:
-    """Exact quantiles of ``col`` per group, interpolated as v[lo] + (v[hi] - v[lo]) * frac.
+def value_counts(df: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Rows per group and distinct non-NULL value (``_v``, ``_c``), combined before the shuffle."""
+    return df.filter(F.col(col).isNotNull()).groupBy(*keys, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+
 
-    The position of quantile q among the group's n non-NULL values is q * (n - 1), zero-based;
-    lo and hi are its floor and ceiling. Values are first counted per distinct value (map-side
-    combined), and the order statistics are located on the running counts of the distinct values,
-    so a group's cost is its number of distinct values, never its number of rows.
+def order_statistics(counts: DataFrame, keys: list[str], qs: list[float]) -> DataFrame:
+    """The values on both sides of each quantile (``lo{i}``, ``hi{i}``) and the fraction between (``f{i}``).
+
+    The position of quantile q among the group's n values is q * (n - 1), zero-based. The values are
+    located on the running counts of ``value_counts``, so a group's cost is its number of distinct
+    values, never its number of rows.
     """
-    counts = df.filter(F.col(col).isNotNull()).groupBy(*keys, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_v")
     ranked = counts.withColumn("_end", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     ranked = ranked.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))).withColumn("_start", F.col("_end") - F.col("_c"))
@@ -167,16 +174,29 @@ def exact_quantiles(df: DataFrame, keys: list[str], col: str, qs: list[float]) -
         pos = F.lit(q) * (F.col("_n") - 1)
         for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("_start") <= idx) & (idx < F.col("_end"))
-            aggs.append(F.min(F.when(hit, F.col("_v"))).alias(f"_{side}{i}"))
-        aggs.append(F.first(pos - F.floor(pos)).alias(f"_f{i}"))
-    located = ranked.groupBy(*keys).agg(*aggs)
-    return located.select(
-        *keys,
-        *[
-            (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")).alias(f"q{i}")
-            for i in range(len(qs))
-        ],
-    )
+            aggs.append(F.min(F.when(hit, F.col("_v"))).alias(f"{side}{i}"))
+        aggs.append(F.first(pos - F.floor(pos)).alias(f"f{i}"))
+    return ranked.groupBy(*keys).agg(*aggs)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], col: str, qs: list[float]) -> DataFrame:
+    """Exact quantiles of ``col`` per group, interpolated as v[lo] + (v[hi] - v[lo]) * frac."""
+    return _interpolated(order_statistics(value_counts(df, keys, col), keys, qs), keys, len(qs))
+
+
+def _interpolated(found: DataFrame, keys: list[str], n: int) -> DataFrame:
+    return found.select(*keys, *[(F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"f{i}")).alias(f"q{i}") for i in range(n)])
+
+
+def _stacked(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
+    """One row per parcel and measure, so that one pass serves all measures."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("_measure"), F.col(c).cast("double").alias("_x")) for c in cols])
+    return df.select(*keys, F.explode(pairs).alias("_m")).select(*keys, "_m._measure", "_m._x")
+
+
+def _fences(quartiles: DataFrame, keys: list[str], k: float) -> DataFrame:
+    iqr = F.col("q1") - F.col("q0")
+    return quartiles.select(*keys, "_measure", (F.col("q0") - F.lit(k) * iqr).alias("lo"), (F.col("q1") + F.lit(k) * iqr).alias("hi"))
 
 
 def quartile_fences(df: DataFrame, cols: list[str] = MEASURES, keys: list[str] = GROUP, k: float = 1.5) -> DataFrame:
@@ -185,11 +205,7 @@ def quartile_fences(df: DataFrame, cols: list[str] = MEASURES, keys: list[str] =
     The measures are stacked long so one pass computes all of them, then pivoted back to one row
     per group.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("_measure"), F.col(c).cast("double").alias("_x")) for c in cols])
-    long = df.select(*keys, F.explode(pairs).alias("_m")).select(*keys, "_m._measure", "_m._x")
-    q = exact_quantiles(long, [*keys, "_measure"], "_x", [0.25, 0.75])
-    iqr = F.col("q1") - F.col("q0")
-    bounds = q.select(*keys, "_measure", (F.col("q0") - F.lit(k) * iqr).alias("lo"), (F.col("q1") + F.lit(k) * iqr).alias("hi"))
+    bounds = _fences(exact_quantiles(_stacked(df, cols, keys), [*keys, "_measure"], "_x", [0.25, 0.75]), keys, k)
     wide = bounds.groupBy(*keys).pivot("_measure", cols).agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
     return wide.select(
         *keys, *[F.col(f"{c}_{side}").alias(f"_{side}_{c}") for c in cols for side in ("lo", "hi")]
@@ -221,9 +237,24 @@ REPAIRED_COLUMNS = [
 ]
 
 
-def median_repair(history: DataFrame, k: float = 1.5) -> DataFrame:
-    """Outlier fences, then median fill: the repaired parcels the prediction works on."""
-    return impute_median(mask_iqr_outliers(history, k=k)).select(*REPAIRED_COLUMNS)
+def median_repair(history: DataFrame, cols: list[str] = MEASURES, keys: list[str] = GROUP, k: float = 1.5) -> DataFrame:
+    """Replace outliers and gaps by the median of the group's values inside the fences.
+
+    Fences and medians both come from the counts per distinct value; the parcels themselves are joined
+    once, to one row per group.
+    """
+    by = [*keys, "_measure"]
+    counts = value_counts(_stacked(history, cols, keys), by, "_x")
+    fences = _fences(_interpolated(order_statistics(counts, by, [0.25, 0.75]), by, 2), keys, k)
+    inside = counts.join(fences, by).filter("_v >= lo AND _v <= hi").select(*by, "_v", "_c")
+    middle = F.when(F.col("f0") > 0, 0.5 * F.col("lo0") + 0.5 * F.col("hi0")).otherwise(F.col("lo0"))
+    both = fences.join(order_statistics(inside, by, [0.5]).select(*by, middle.alias("median")), by, "left")
+    wide = both.groupBy(*keys).pivot("_measure", cols).agg(*[F.first(x).alias(x) for x in ("lo", "hi", "median")])
+    groups = wide.select(*keys, *[F.col(f"{c}_{x}").alias(f"_{x}_{c}") for c in cols for x in ("lo", "hi", "median")])
+    joined = history.join(groups, keys, "left")
+    outside = lambda c: F.col(c).isNull() | (F.col(c) < F.col(f"_lo_{c}")) | (F.col(c) > F.col(f"_hi_{c}"))
+    repaired = {c: F.when(outside(c), F.col(f"_median_{c}")).otherwise(F.col(c)) for c in cols}
+    return joined.withColumns(repaired).select(*REPAIRED_COLUMNS)
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartonwise.checkpoints import materialize
 from cartonwise.functions.rounding import round_half_even
+from cartonwise.operators.components import connected_components
 
 GROUP = ["sku", "uom"]
 _OFFSETS = [list(o) for o in itertools.product((-1, 0, 1), repeat=3)]
@@ -42,7 +43,7 @@ def _neighbours(cells: DataFrame, value_cols: list[str]) -> DataFrame:
     )
 
 
-def box_clusters(repaired: DataFrame, eps: float = 1.0, min_points: int = 3, max_rounds: int = 64) -> DataFrame:
+def box_clusters(repaired: DataFrame, eps: float = 1.0, min_points: int = 3) -> DataFrame:
     """Cluster label per occupied cell: (sku, uom, c0, c1, c2, cells_n, cluster) with NULL for noise."""
     points = _cells(repaired, eps)
     cells = materialize(points.groupBy(*GROUP, "c0", "c1", "c2").agg(F.count(F.lit(1)).alias("cell_n")))
@@ -53,23 +54,14 @@ def box_clusters(repaired: DataFrame, eps: float = 1.0, min_points: int = 3, max
     cells = cells.join(density, [*GROUP, "c0", "c1", "c2"], "left").withColumn(
         "core", F.col("_density") >= F.lit(min_points)
     ).drop("_density")
-    cell_id = F.concat_ws("_", "c0", "c1", "c2")
-    labels = materialize(cells.filter("core").select(*GROUP, "c0", "c1", "c2", cell_id.alias("label")))
-    for _ in range(max_rounds):
-        spread = _neighbours(labels, ["label"])
-        best = spread.groupBy(*GROUP, F.col("n0").alias("c0"), F.col("n1").alias("c1"), F.col("n2").alias("c2")).agg(
-            F.min("label").alias("_nl")
-        )
-        updated = materialize(
-            labels.join(best, [*GROUP, "c0", "c1", "c2"], "left").select(
-                *GROUP, "c0", "c1", "c2", F.least("label", F.coalesce("_nl", "label")).alias("label"),
-                (F.col("_nl") < F.col("label")).alias("_changed"),
-            )
-        )
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    core = materialize(cells.filter("core").select(*GROUP, "c0", "c1", "c2"))
+    node = lambda prefix: F.struct(*GROUP, F.concat_ws("_", *(f"{prefix}{i}" for i in range(3))).alias("label"))
+    near = _neighbours(core, []).join(core.select(*GROUP, *(F.col(f"c{i}").alias(f"n{i}") for i in range(3))), [*GROUP, "n0", "n1", "n2"])
+    found = connected_components(near.select(node("c").alias("src"), node("n").alias("dst"))).select(
+        F.col("node").alias("_node"), F.col("component.label").alias("_label"))
+    # A core cell without a neighbouring core cell is a cluster of its own.
+    labels = core.withColumn("_own", node("c")).join(found, F.col("_own") == F.col("_node"), "left").select(
+        *GROUP, "c0", "c1", "c2", F.coalesce("_label", "_own.label").alias("label"))
     # Border cells: non-core cells take the smallest label of an adjacent core cell.
     border = _neighbours(labels, ["label"]).groupBy(
         *GROUP, F.col("n0").alias("c0"), F.col("n1").alias("c1"), F.col("n2").alias("c2")

@@ -16,7 +16,7 @@ from cartonwise.functions.dates import iso_week, iso_year
 from cartonwise.functions.rounding import round_half_even
 from cartonwise.functions.text import not_blank
 from cartonwise.functions.uom import normalize_uom
-from cartonwise.operators.attribution import add_uom_norm, single_pack_lines
+from cartonwise.operators.attribution import single_pack_lines
 from cartonwise.operators.carriers import fedex_tracking
 
 COST_KEY = ["invoice_ts", "tracking", "fulfillment_order", "sku", "uom", "uom_qty"]
@@ -100,16 +100,9 @@ def relative_change(value, base, digits: int = 2):
     return F.when(base != 0, round_half_even(diff / base.cast("double"), digits))
 
 
-def cost_variance(costs: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """The cost log: relative change of billed over estimated cost, with the ISO week of the invoice.
-
-    ``codes`` (see ``attribution.uom_codes``) supplies the unit codes by lookup.
-    """
-    if codes is None:
-        costs = costs.withColumn("uom_norm", normalize_uom(F.col("uom")))
-    else:
-        costs = add_uom_norm(costs, codes)
-    return costs.withColumns(
+def cost_variance(costs: DataFrame) -> DataFrame:
+    """The cost log: relative change of billed over estimated cost, with the ISO week of the invoice."""
+    return costs.withColumn("uom_norm", normalize_uom(F.col("uom"))).withColumns(
         {
             "cost_change": relative_change(F.col("cost"), F.col("estimated_cost")),
             "iso_week": iso_week(F.col("invoice_ts")),

@@ -161,10 +161,12 @@ def drift_detail(drift: DataFrame) -> DataFrame:
     )
 
 
-def drift_drilldown(drift: DataFrame, pairs: Sequence[tuple[str, str]] = ()) -> DataFrame:
-    """Predicted beside catalog measures for the chosen (sku, uom) pairs (empty: all)."""
+def drift_drilldown(drift: DataFrame, pairs: Sequence[tuple[str, str]] | DataFrame = ()) -> DataFrame:
+    """Predicted beside catalog measures for the chosen (sku, uom) pairs (an empty list: all)."""
     rows = drift
-    if pairs:
+    if isinstance(pairs, DataFrame):
+        rows = drift.join(pairs, ["sku", "uom"], "left_semi")
+    elif pairs:
         spark = drift.sparkSession
         chosen = spark.createDataFrame(list(pairs), "sku string, uom string")
         rows = drift.join(F.broadcast(chosen), ["sku", "uom"], "left_semi")

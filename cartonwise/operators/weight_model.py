@@ -64,17 +64,21 @@ def weight_model_imputation(latest: DataFrame, seed: int = 7) -> DataFrame:
     )
 
 
-def holdout_error(latest: DataFrame, fraction: float = 0.2, seed: int = 7) -> DataFrame:
-    """Mean absolute error of the model and of the group mode on held-out measured weights."""
+def holdout_error(latest: DataFrame, every: int = 5) -> DataFrame:
+    """Mean absolute error of the model and of the group mode on held-out measured weights.
+
+    Parcels billed on a day of the month divisible by ``every`` are held out. One row for those whose
+    group has training rows, and one for the others, which have no mode.
+    """
     rows = zero_to_null(latest).filter(F.col("weight").isNotNull())
-    held = F.abs(F.xxhash64("tracking", "sku", "uom_norm", F.lit(seed))) % 1000 < int(fraction * 1000)
+    held = F.coalesce(F.dayofmonth("tran_ts") % every == 0, F.lit(False))
     train, test = rows.filter(~held), rows.filter(held)
-    model = fit_weight_model(train)
-    scored = predict_weight(model, test)
     modes = train.groupBy("sku", "uom_norm").agg(F.mode("weight", deterministic=True).alias("_mode"))
-    scored = scored.join(modes, ["sku", "uom_norm"], "left")
-    return scored.agg(
+    modes = modes.withColumnsRenamed({"sku": "_sku", "uom_norm": "_norm"})
+    scored = predict_weight(fit_weight_model(train), test)
+    scored = scored.join(modes, F.col("sku").eqNullSafe(F.col("_sku")) & F.col("uom_norm").eqNullSafe(F.col("_norm")), "left")
+    return scored.groupBy(F.col("_mode").isNotNull().alias("has_mode")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("_predicted") - F.col("weight"))).alias("model_mae"),
-        F.avg(F.abs(F.col("_mode") - F.col("weight"))).alias("mode_mae"),
+        F.avg(F.abs(F.col("_mode") - F.col("weight"))).alias("mode_error"),
+        F.avg(F.abs(F.col("_predicted") - F.col("weight"))).alias("model_error"),
     )

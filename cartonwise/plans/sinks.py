@@ -1,36 +1,57 @@
 """Writing results: snapshots, run-date logs and balanced CSV upload files.
 
-Every write is idempotent: a snapshot replaces the table, and a log replaces only the partitions
-(run dates, invoice dates) that the run produced, using Spark's dynamic partition overwrite. A job
-stopped at any point and rerun therefore leaves the same outputs and never doubles a log row.
+Every write is idempotent: a snapshot is a new version of its table, and a log replaces only the
+partitions (run dates, invoice dates) of the run. A job stopped at any point and rerun therefore leaves
+the same outputs and never doubles a log row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartonwise.checkpoints import materialize
 from cartonwise.operators.ranking import row_positions
-from cartonwise.sources.csv import write_csv_table
+from cartonwise.sources.csv import CSV_OPTIONS
 
 
-def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table as written."""
-    if fmt == "csv":
-        write_csv_table(df, path)
-        return df
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+def write_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it as written.
+
+    Earlier versions stay readable for whoever has them open; ``read_snapshot`` gives the newest.
+    """
+    version = f"{path}/{time.time_ns():020d}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_snapshot(spark, path: str) -> DataFrame | None:
+    """The newest version that was written to its end, or None."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    done = root.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS"))
+    versions = sorted(f.getPath().getParent().toString() for f in done or [])
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
+def write_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace the partition ``column=value`` of the log at ``path``, also when ``df`` has no rows.
+
+    The rows go straight to the partition's folder from the tasks that make them.
+    """
+    df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{column}={value}")
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` into the log at ``path``, replacing only the partitions present in ``df``."""
+    """Write ``df`` into the log at ``path``, replacing only the partitions present in ``df``.
+
+    Rows of one partition are gathered into few files, a large partition into several.
+    """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", F.col(partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -39,17 +60,19 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def read_log(spark, path: str) -> DataFrame | None:
+    """The log at ``path``, or None if nothing was written to it yet."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    # A run without rows leaves a folder that has no table in it.
+    if not fs.exists(p) or all(f.getPath().getName()[0] in "_." for f in fs.listStatus(p)):
         return None
     return spark.read.parquet(path)
 
 
 def append_prediction_log(upload: DataFrame, path: str, run_date: dt.date) -> None:
     """Stamp base-unit predictions with the run date and replace that run date in the log."""
-    replace_partitions(upload.withColumn("run_date", F.lit(run_date)), path, "run_date")
+    write_partition(upload, path, "run_date", run_date)
 
 
 def chunk_sizes(n: int, max_rows: int) -> list[int]:
@@ -95,7 +118,8 @@ def export_chunks(df: DataFrame, out_dir: str, as_of: dt.date, max_rows: int = 5
         chunked.drop("file_name")
         .repartition(k, "chunk")
         .write.mode("overwrite")
-        .option("header", "true")
+        .option("partitionOverwriteMode", "static")
+        .options(**CSV_OPTIONS)
         .partitionBy("chunk")
         .csv(folder)
     )
@@ -112,5 +136,7 @@ def _name_chunk_files(spark, folder: str, stamp: str, k: int) -> None:
         parts = fs.globStatus(Path(f"{folder}/chunk={i}/part-*"))
         if len(parts) != 1:
             raise RuntimeError(f"chunk {i}: expected one data file, found {len(parts)}")
-        fs.rename(parts[0].getPath(), Path(f"{folder}/{stamp}_upload_{i}.csv"))
+        target = Path(f"{folder}/{stamp}_upload_{i}.csv")
+        if not fs.rename(parts[0].getPath(), target):
+            raise RuntimeError(f"chunk {i}: could not name {target}")
         fs.delete(Path(f"{folder}/chunk={i}"), True)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cartonwise.config import RunConfig
@@ -88,7 +87,7 @@ class WeeklyPlan:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return attribution.attach_sales(self.measurements, self.sales_rows, self.uom_codes)
+        return attribution.attach_sales(self.measurements, self.sales_rows)
 
     # Cleaning -------------------------------------------------------------------------------
     @cached_property
@@ -104,15 +103,9 @@ class WeeklyPlan:
         if self._history_override is not None:
             return self._history_override
         # The mode imputation reads the latest rows twice (group modes, then the rows they fill),
-        # so they are kept in executor memory (spilling to disk) only while the history is written.
-        latest = self.latest.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = cleaning.parcel_history(cleaning.weight_mode_imputation(latest))
-            if self._history_path is None:
-                return self.cut(rows)
-            return write_snapshot(rows, self._history_path)
-        finally:
-            latest.unpersist()
+        # so they are written once in between.
+        rows = cleaning.parcel_history(cleaning.weight_mode_imputation(self.cut(self.latest)))
+        return self.cut(rows) if self._history_path is None else write_snapshot(rows, self._history_path)
 
     @cached_property
     def masked(self) -> DataFrame:
@@ -174,7 +167,7 @@ class WeeklyPlan:
 
     @cached_property
     def cost_log(self) -> DataFrame:
-        return costs.cost_variance(self.shipment_costs, self.uom_codes)
+        return costs.cost_variance(self.shipment_costs)
 
     @cached_property
     def manifest(self) -> DataFrame:

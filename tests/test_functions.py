@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from cartonwise.functions.dates import parse_text_timestamp
 from cartonwise.functions import normalize_uom, ordinal_day_label, parse_text_date, round_half_even, split_dimensions
 
 
@@ -41,3 +42,15 @@ def test_period_label(spark):
     got = one_col(spark, [dt.date(2025, 5, 26), dt.date(2025, 6, 1), dt.date(2025, 6, 12), dt.date(2025, 6, 23)],
                   ordinal_day_label, "date")
     assert got == ["May 26th", "June 1st", "June 12th", "June 23rd"]
+
+
+def test_text_times_do_not_depend_on_the_session_zone(spark):
+    """02:30 on the night clocks go forward exists in a feed without a zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = spark.createDataFrame([("2025-03-09 02:30:00",), ("3/9/2025 2:30",), ("13/45/2025 2:30",), ("n/a",)], "t string")
+        got = [str(r[0]) for r in texts.select(parse_text_timestamp(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2025-03-09 02:30:00", "2025-03-09 02:30:00", "None", "None"]

@@ -7,6 +7,7 @@ import zipfile
 from decimal import Decimal
 
 from cartonwise import jobs
+from cartonwise.plans.ingest import ReportStore
 from cartonwise.sources.xlsx import parse_workbooks
 
 HEADER = ["Tracking Number", "Postmark Date", "Transaction Date (GMT)", "Weight (lb)", "Package Height",
@@ -80,6 +81,37 @@ def test_report_ingest_is_once_per_file(spark, data_dir):
     assert first == again == streamed > 0
 
 
+def test_streams_take_late_files_after_a_restart(spark, data_dir, tmp_path):
+    """Tables as folders of files; the oldest lines arrive last, after the stream has stopped once."""
+    source, folder, names = f"{data_dir}/sf0.001", str(tmp_path / "in"), ["fedex_invoices", "ups_invoices", "usps_monthly", "usps_weekly"]
+    for name in ["box_log", "shipping_lines"]:
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    streams = [(jobs.ups_measurement_stream, jobs.ups_measurements, "true"),
+               (jobs.invoice_charge_stream, jobs.carrier_charges, "carrier <> 'usps'"),
+               (jobs.cost_overrun_stream, jobs.cost_deviation, "deviation > 0")]
+    for late in (False, True):
+        for name in names:
+            table = spark.read.parquet(f"{source}/{name}.parquet")
+            day = "invoice_date" if "invoice_date" in table.columns else "postmark_ts"
+            part = table.filter(f"({day} < '2025-06-04') = {late}")
+            part.repartition(2).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        for stream, batch, kept in streams:
+            rows = sorted_rows(stream(spark, folder))
+            assert rows == sorted_rows(batch(spark, folder).filter(kept)) and rows
+
+
+def test_a_file_sent_twice_in_one_batch_loads_once_and_an_empty_one_is_seen(spark, tmp_path):
+    """The workbooks are made up for the test."""
+    full = make_workbook([["'94001", 45000.5, "2025-03-01 10:00:00", 1.5, 2, 3, 4, 5.25], ["'94002", 1e300, "n/a", 1, 2, 3, 4, 5]])
+    rows = [("a.xlsx", full), ("a.xlsx", full), ("empty.xlsx", make_workbook([]))]
+    files = spark.createDataFrame(rows, "file_name string, content binary")
+    store = ReportStore(spark, str(tmp_path / "reports"))
+    loaded = store.load(files, dt.date(2025, 6, 16)).collect()
+    assert sorted((r.tracking, r.postmark_ts is None) for r in loaded) == [("'94001", False), ("'94002", True)]
+    assert store.seen_keys().distinct().count() == 2
+    assert store.load(files, dt.date(2025, 6, 23)).count() == 0
+
+
 def test_read_xlsx_reports_from_a_folder(spark, tmp_path):
     (tmp_path / "week1.xlsx").write_bytes(make_workbook([["'9400333", 45817.5, "2025-06-09 17:39:19", 1.0, 2.0, 3.0, 4.0, 5.0]]))
     (tmp_path / "broken.xlsx").write_bytes(b"made-up broken workbook for the test")

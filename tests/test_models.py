@@ -49,11 +49,18 @@ def test_forecast_extends_a_straight_line(spark):
 def test_weight_model_beats_a_constant_on_held_out_parcels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     latest = WeeklyPlan(InputTables(spark, folder)).latest
-    err = weight_model.holdout_error(latest).collect()[0]
+    err = {r.has_mode: r for r in weight_model.holdout_error(latest).collect()}[True]
     measured = weight_model.zero_to_null(latest).filter(F.col("weight").isNotNull())
     mean = measured.agg(F.avg("weight")).first()[0]
     constant_mae = measured.agg(F.avg(F.abs(F.col("weight") - F.lit(mean)))).first()[0]
     assert err.n > 0
-    assert err.model_mae < constant_mae
+    assert err.model_error < constant_mae
     filled = jobs.weight_model_imputation(spark, folder)
     assert filled.filter(F.col("weight").isNull()).count() == 0
+
+
+def test_a_long_chain_of_boxes_is_one_cluster(spark):
+    """80 neighbouring cells of three parcels each hang together."""
+    boxes = spark.range(240).selectExpr("'A' as sku", "'EA' as uom", "id % 80 + 0.5D as height", "1.5D as length", "1.5D as width", "2D as weight")
+    (got,) = clustering.box_cluster_prediction(boxes).collect()
+    assert got.n == 240 and got.height == 80
