@@ -120,17 +120,16 @@ def fit(texts: list[np.ndarray], targets: np.ndarray) -> NgramModel:
     flat = NgramModel(np.zeros(BUCKETS), float(np.log(mean / (1 - mean))))
     if n == 0 or np.ptp(targets) < 1e-9:
         return flat
-    text = np.repeat(np.arange(n), [len(t) for t in texts])
-    bucket = np.concatenate(texts) if texts else np.zeros(0, dtype=np.int64)
     held = np.arange(n) % 5 == 4
     train = ~held
-    on = train[text]
     chance, kept, x = np.full(n, mean), np.zeros(0, dtype=np.int64), None
     w, b = np.zeros(0), flat.intercept
     for _ in range(ROUNDS):
         # How far the errors made so far, summed over the texts with a bucket, lie from chance.
-        error = np.bincount(bucket[on], (targets - chance)[text[on]], minlength=BUCKETS)
-        noise = np.bincount(bucket[on], (chance * (1 - chance))[text[on]], minlength=BUCKETS)
+        error, noise = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        for i in np.flatnonzero(train):  # a text has each of its buckets once
+            error[texts[i]] += targets[i] - chance[i]
+            noise[texts[i]] += chance[i] * (1 - chance[i])
         distance = np.abs(error) / np.sqrt(noise + 1)
         distance[kept] = 0
         new = np.argpartition(-distance, ROUND_FEATURES)[:ROUND_FEATURES]
@@ -140,9 +139,10 @@ def fit(texts: list[np.ndarray], targets: np.ndarray) -> NgramModel:
         kept = np.concatenate([kept, new])
         place = np.full(BUCKETS, -1)
         place[kept] = np.arange(len(kept))
-        has = place[bucket] >= 0
         x = np.zeros((n, len(kept)), dtype=np.float32)
-        x[text[has], place[bucket[has]]] = 1
+        for i, buckets in enumerate(texts):
+            found = place[buckets]
+            x[i, found[found >= 0]] = 1
         w, b = _logistic(x[train], targets[train], penalty=1.0)
         chance = 1 / (1 + np.exp(-np.clip(x @ w + b, -20, 20)))
     if len(kept) == 0:
@@ -167,11 +167,11 @@ def sample_features(texts: DataFrame, text_col: str, target_col: str) -> tuple[l
             yield pa.RecordBatch.from_arrays([lists, part.column("target")], names=["buckets", "target"])
 
     table = source.mapInArrow(run, "buckets array<int>, target double").toArrow()
-    lists = table.column("buckets").combine_chunks()
-    if len(lists) == 0:
-        return [], np.zeros(0)
-    offsets = lists.offsets.to_numpy()
-    return np.split(lists.values.to_numpy()[: offsets[-1]], offsets[1:-1]), table.column("target").to_numpy()
+    texts = []
+    for lists in table.column("buckets").chunks:
+        edges, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        texts += [values[a:b] for a, b in zip(edges, edges[1:])]
+    return texts, table.column("target").to_numpy()
 
 
 def hashed_sample(df: DataFrame, key_col: str, rows: int) -> DataFrame:

@@ -75,7 +75,7 @@ def _in_repeated_windows(words: Words, n: int) -> np.ndarray:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, good: Column | None = None, id_col: str = "doc_id",
-                        text_col: str = "text", sample_rows: int = 6_000) -> NgramModel:
+                        text_col: str = "text", sample_rows: int = 4_000) -> NgramModel:
     """Fit the classifier on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``good`` is the condition on ``labels`` for a good document: by default of quality and not toxic.

@@ -80,7 +80,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
 
 def train_quality_scorer(docs: DataFrame, reviews: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
-                         sample_rows: int = 6_000) -> tuple[LabelModel, NgramModel]:
+                         sample_rows: int = 4_000) -> tuple[LabelModel, NgramModel]:
     """Estimate the labellers' accuracies on all documents, then fit the scorer on a sample.
 
     ``reviews`` (id, good) is one more labeller that covers some documents. The scorer learns from at
