@@ -328,6 +328,13 @@ def cost_ranking_under(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.cost_ranking(reports.cost_deviation(_plan(spark, input_dir).cost_log), "under")
 
 
+def parcel_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Billed parcels per carrier, and how many reach an order, a SKU and the parcel history."""
+    plan = _plan(spark, input_dir)
+    plan.parcels = materialize(plan.parcels)  # read three times: by itself, with SKUs, in the history
+    return reports.parcel_coverage(plan.parcels, plan.inputs.shipping_lines, plan.attributed, plan.history)
+
+
 def previous_week_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Postage rows of the previous Monday-to-Sunday week with the period label."""
     return reports.previous_week_window(InputTables(spark, input_dir).usps_weekly, RunConfig().as_of)
@@ -384,6 +391,17 @@ def weekly_prediction_backfill(spark: SparkSession, input_dir: str) -> DataFrame
     return runs.weekly_prediction_backfill(InputTables(spark, input_dir), workspace(spark, input_dir, "backfill"), dates)
 
 
+def report_log_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Drift and cost logs rebuilt for every Monday since March 2025, as headline figures per ISO week."""
+    dates = runs.mondays(dt.date(2025, 3, 3), dt.date(2025, 6, 16))
+    return runs.report_log_backfill(InputTables(spark, input_dir), workspace(spark, input_dir, "report_backfill"), dates)
+
+
+def dated_sku_extract(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One SKU's parcels and predictions written as date-stamped CSV extracts; returns the parcels."""
+    return runs.sku_extracts(InputTables(spark, input_dir), workspace(spark, input_dir, "extracts"), "HX-10000A")
+
+
 PUBLISHED_PREDICTION_SCHEMA = (
     "sku string, uom string, uom_norm string, box_key string, weight double, height double, "
     "length double, width double, n bigint, length_girth double, uom_qty double, base_unit boolean, "
@@ -473,6 +491,11 @@ def weight_model_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     return weight_model.weight_model_imputation(_plan(spark, input_dir).latest)
 
 
+def prediction_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Error of predictions made from parcels before 2025-05-19 on the parcels shipped since."""
+    return runs.prediction_backtest(InputTables(spark, input_dir), dt.date(2025, 5, 19))
+
+
 def weight_model_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean absolute error of the learned weight model and of the group mode on held-out parcels."""
     return weight_model.holdout_error(materialize(_plan(spark, input_dir).latest))

@@ -136,10 +136,10 @@ def drift_directions(drift: DataFrame) -> DataFrame:
     )
 
 
-def drift_summary(drift: DataFrame) -> DataFrame:
-    """Distinct SKUs compared, and rows whose weight or dims went up or down."""
+def drift_summary(drift: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct SKUs compared, and rows whose weight or dims went up or down, in all or per ``by``."""
     d = drift_directions(drift)
-    return d.agg(
+    return d.groupBy(*by).agg(
         F.count_distinct("sku").alias("skus"),
         F.count_if(F.col("_wdir") > 0).alias("weight_up"),
         F.count_if(F.col("_wdir") < 0).alias("weight_down"),
@@ -188,9 +188,9 @@ def cost_deviation(cost_log: DataFrame) -> DataFrame:
     )
 
 
-def cost_summary(cost_log: DataFrame) -> DataFrame:
-    """Rows above and below estimate, total billed and estimated, and the gap between totals."""
-    totals = cost_log.agg(
+def cost_summary(cost_log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows above and below estimate, totals and the gap between them, in all or per ``by``."""
+    totals = cost_log.groupBy(*by).agg(
         F.count_if(F.col("cost") > F.col("estimated_cost")).alias("above"),
         F.count_if(F.col("cost") < F.col("estimated_cost")).alias("below"),
         F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(38,2)").alias("total_cost"),
@@ -202,6 +202,41 @@ def cost_summary(cost_log: DataFrame) -> DataFrame:
     )
 
 
+def weekly_headlines(drift_log: DataFrame, cost_log: DataFrame) -> DataFrame:
+    """Drift and cost summaries side by side for every ISO week that either log has rows of.
+
+    A week missing from one log counts 0 there, and its cost gap is NULL.
+    """
+    week = ["iso_year", "iso_week"]
+    both = drift_summary(drift_log, week).join(cost_summary(cost_log, week), week, "full")
+    return both.select(*week, *[
+        F.col(c) if c == "gap_pct" else F.coalesce(F.col(c), F.lit(0).cast(both.schema[c].dataType)).alias(c)
+        for c in both.columns if c not in week
+    ])
+
+
+def parcel_coverage(parcels: DataFrame, shipping_lines: DataFrame, attributed: DataFrame, history: DataFrame) -> DataFrame:
+    """Per carrier, how many distinct billed parcels reach an order, a SKU and the published history.
+
+    The four tables are stacked and grouped once by tracking text, so each step combines before the
+    shuffle. A blank tracking counts as no parcel; its carrier is still listed.
+    """
+    sources = {"on_order": shipping_lines, "attributed": attributed, "in_history": history}
+    tracking = F.when(F.trim("tracking") != "", F.col("tracking")).alias("tracking")
+    stacked = parcels.select(tracking, "carrier", *[F.lit(False).alias(s) for s in sources])
+    for name, df in sources.items():
+        stacked = stacked.unionByName(
+            df.select(tracking, F.lit(None).cast("string").alias("carrier"), *[F.lit(s == name).alias(s) for s in sources])
+        )
+    per_parcel = stacked.groupBy("tracking").agg(
+        F.collect_set("carrier").alias("carriers"), *[F.bool_or(s).alias(s) for s in sources]
+    )
+    named = F.col("tracking").isNotNull()
+    return per_parcel.withColumn("carrier", F.explode("carriers")).groupBy("carrier").agg(
+        F.count("tracking").alias("parcels"), *[F.count_if(named & F.col(s)).alias(s) for s in sources]
+    )
+
+
 def cost_ranking(deviation: DataFrame, direction_: str = "over") -> DataFrame:
     """Overruns by descending ratio (or savings ascending), zero estimates first, with ranks.
 

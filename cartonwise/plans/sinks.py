@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartonwise.checkpoints import materialize
 from cartonwise.operators.ranking import row_positions
-from cartonwise.sources.csv import CSV_OPTIONS
+from cartonwise.sources.csv import CSV_OPTIONS, read_csv_table, write_csv_table
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
@@ -37,6 +37,26 @@ def read_snapshot(spark, path: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1]) if versions else None
 
 
+def _exists(spark, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_dated_extract(df: DataFrame, folder: str, name: str, as_of: dt.date, keep_empty: bool = True) -> DataFrame | None:
+    """Write ``df`` as the CSV data set ``name_yyyy-MM-dd.csv`` and return it as read back.
+
+    Replaces the extract of the same date only. With ``keep_empty`` off, a first extract without rows
+    is not written; over an earlier one of that date it is, so that no old rows stay. ``file_name``
+    is added to the returned rows.
+    """
+    spark, file_name = df.sparkSession, f"{name}_{as_of:%Y-%m-%d}.csv"
+    path = f"{folder}/{file_name}"
+    if not keep_empty and not _exists(spark, path) and df.isEmpty():
+        return None
+    write_csv_table(df, path)
+    return read_csv_table(spark, path, df.schema).withColumn("file_name", F.lit(file_name))
+
+
 def write_partition(df: DataFrame, path: str, column: str, value) -> None:
     """Replace the partition ``column=value`` of the log at ``path``, also when ``df`` has no rows.
 
