@@ -34,6 +34,8 @@ IMPLIED = {
     "tfoot": ({"caption", "tbody", "td", "tfoot", "th", "thead", "tr"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: Elements that may stand in a head; any other one, and text, begins the body.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\n\f\r]+")
 
@@ -73,7 +75,14 @@ class _Page(HTMLParser):
         self.lists: list[int | None] = []  # number of the last item, or None for bullets
         self.tables: list[list[list[str]]] = []
 
+    def _end_head(self) -> None:
+        """Close a head that is open with nothing open inside it."""
+        if self.open and self.open[-1][0] == "head":
+            self._close()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in IMPLIED:
             self._close_to(*IMPLIED[tag])
         elif tag in SPACED or tag in LINED:
@@ -170,6 +179,8 @@ class _Page(HTMLParser):
             self.flows[-1].write("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() or " ", as_is=True)
 
     def handle_data(self, data: str) -> None:
+        if SPACES.sub("", data):
+            self._end_head()
         if not self.hidden:
             self.flows[-1].write(data, as_is=self.preserved > 0)
 

@@ -14,6 +14,9 @@ CASES = {
     "<pre>a\n  b</pre>c &amp; &eacute;": "a\n  b\n\nc & é",
     "a</p>b</div></table></li>c": "a\n\nbc",
     "<td>loose</td> cell": "loose cell",
+    "<head><title>no</title><meta charset=utf-8><p>Text<p>more": "Text\n\nmore",
+    "<head>\n<title>no</title>\n<style>p {}</style>\nBare <b>text</b>": "Bare text",
+    "<html><head><script>no</script><noscript>no</noscript></head>\n<div>after</div>": "after",
     "": "",
     "< 3 and <": "< 3 and <",
     "<table><tr><td><table><tr><td>in<td>ner</table><td>out</table>": "in ner  out",
