@@ -22,6 +22,8 @@ from cartonwise.llm.arrays import column, slices
 
 #: How a byte-level vocabulary of 50k entries splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The one special token of such a vocabulary. Its id follows the last rank, also where a text contains it.
+END_OF_TEXT = "<|endoftext|>"
 
 #: Padding tokens that a cut is worth avoiding for: after a sentence, and inside one.
 SENTENCE_CUT, INNER_CUT = 1, 6
@@ -38,10 +40,12 @@ def _encoder(ranks: bytes):
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        ends = np.zeros(max(table.values()) + 1, dtype=bool)
+        special = max(table.values()) + 1
+        ends = np.zeros(special + 1, dtype=bool)
+        ends[special] = True
         for token, number in table.items():
             ends[number] = token.rstrip()[-1:] in (b".", b"!", b"?") or b"\n" in token
-        _ENCODERS[key] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), ends
+        _ENCODERS[key] = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: special}), ends
     return _ENCODERS[key]
 
 
@@ -163,7 +167,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
         for part in slices(batches, "text"):
             id_type = part.schema.field("id").type
             for doc_id, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                stream.add(doc_id, np.array([*encoder.encode_ordinary(text or ""), end_id], dtype="<u4"))
+                stream.add(doc_id, np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4"))
                 if stream.size >= stretch_tokens:
                     tokens, rows = stream.settle(ends, last=False)
                     if rows:

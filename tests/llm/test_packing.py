@@ -30,9 +30,8 @@ def test_every_id_lies_in_one_piece(spark, docs_of, data_dir, stretch):
     if not folder:
         pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
     documents = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text").collect()]
-    documents += [(-1, None), (-2, ""), (-3, "x" * 5000), (-4, "<|endoftext|>  a \n\n b   ")]
+    documents += [(-1, None), (-2, ""), (-3, "x" * 5000), (-4, "<|endoftext|>  a \n\n b   "), (-5, "One. <|endoftext|><|endoftext|>Two <|endoftext|")]
     encoder = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    encoder.encode_special_tokens = True
     pieces = pack_documents(docs_of(documents).coalesce(2), f"{folder}/byte_bpe_50k.tiktoken", stretch_tokens=stretch).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
