@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from cartonwise.llm import near_dedup
 from cartonwise.llm.near_dedup import drop_near_duplicates, near_duplicates
 
@@ -65,3 +66,11 @@ def test_one_document_stays_with_all_its_columns(spark, docs_of):
     assert left.columns == ["doc_id", "text", "kept", "class"]
     assert sorted(r.doc_id for r in left.collect()) == [3, 9, 10]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_the_pipeline_drops_copies_from_four_fifths_on(spark, docs_of):
+    words = [f"w{i}" for i in range(104)]
+    changed = lambda n: " ".join(words[:-n] + [f"x{i}" for i in range(n)])
+    # Of 100 shingles each, 90 are shared by the first two texts (0.82 of the union), 86 by the first and third (0.75).
+    docs = docs_of([(1, " ".join(words)), (2, changed(10)), (3, " ".join(["y"] * 5 + words[5:-9] + ["z"] * 9))])
+    assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [1, 3]
