@@ -74,3 +74,14 @@ def test_the_pipeline_drops_copies_from_four_fifths_on(spark, docs_of):
     # Of 100 shingles each, 90 are shared by the first two texts (0.82 of the union), 86 by the first and third (0.75).
     docs = docs_of([(1, " ".join(words)), (2, changed(10)), (3, " ".join(["y"] * 5 + words[5:-9] + ["z"] * 9))])
     assert sorted(r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_rows_are_dropped_one_by_one(spark, docs_of):
+    text = lambda kind, n=0: " ".join([f"{kind}{i}" for i in range(80)] + ["more"] * n)
+    rows = [
+        (1, text("a")), (2, text("a", 1)), (2, text("b")),  # two texts share an id, one is a near copy
+        (3, text("c")), (3, text("c")),  # a repeated row
+        (None, text("d")), (None, text("d", 1)), (None, text("e")), (None, text("a", 1)),  # near copies without an id
+        (None, None), (None, None)]
+    left = [(r.doc_id, (r.text or "none")[0]) for r in drop_near_duplicates(docs_of(rows)).collect()]
+    assert sorted(left, key=str) == sorted([(1, "a"), (2, "b"), (3, "c"), (None, "d"), (None, "e"), (None, "n"), (None, "n")], key=str)
