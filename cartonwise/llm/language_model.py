@@ -1,8 +1,10 @@
 """A hierarchical Pitman-Yor language model over words, trained and applied on Spark.
 
-Every document is a restaurant whose customers are its words; all documents share the corpus restaurant
-as their parent, and that one falls back to a uniform choice among known words and one unknown word. A
-word's chance thus depends on what its own document said before it, and on the whole corpus.
+Every document is a restaurant whose customers are its words. What is new in a document comes from the
+restaurant of the word before it, which holds all that follows this word anywhere in the corpus. Those
+restaurants fall back to the corpus restaurant, and that one to a uniform choice among known words and one
+unknown word. A word's chance thus depends on the word before it, on what its own document said, and on
+the whole corpus. In the restaurant of a preceding word, each following word has one table.
 
 Training seats the words of each document at tables by Gibbs sampling. Documents are handled in blocks
 of a few megabytes; within a block the parent's chances are a local copy, refreshed after each sweep,
@@ -25,6 +27,8 @@ from cartonwise.llm.arrays import column, mix, slices, split_words, text_buffer
 #: Discount and concentration of the document and corpus restaurants.
 DOC_DISCOUNT, DOC_STRENGTH = 0.8, 100.0
 CORPUS_DISCOUNT, CORPUS_STRENGTH = 0.9, 1.0
+#: The same for the restaurants of preceding words.
+PAIR_DISCOUNT, PAIR_STRENGTH = 0.9, 20.0
 SWEEPS = 4
 BLOCK_TOKENS = 600_000
 
@@ -58,8 +62,18 @@ def seat(owner: np.ndarray, word: np.ndarray, n_words: int, rng: np.random.Gener
     return average
 
 
+def _pairs(local: np.ndarray, end: int, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each token, the distinct pairs of both (as one number), and each token's pair.
+
+    Every document ends with the token ``end``, which thus also stands before the first word of the next.
+    """
+    before = np.concatenate([[end], local[:-1]]).astype(np.int64)
+    pairs, at = np.unique(before * n_words + local, return_inverse=True)
+    return before, pairs, at
+
+
 def _blocks(docs: DataFrame, id_col: str, text_col: str, train: Column) -> DataFrame:
-    """One row per block: packed documents, and the words of the block with their training counts."""
+    """One row per block: packed documents, and the words and word pairs of the block with their training counts."""
     source = docs.select(column(id_col).alias("id"), column(text_col).cast("string").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
 
     def finish(number: int, parts: list) -> pa.RecordBatch:
@@ -71,6 +85,10 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, train: Column) -> DataF
         trained = np.repeat(ids.column("train").to_numpy(), sizes)
         tables = seat(owner[trained], local[trained], len(words), np.random.default_rng(int(words[0] % 2**32)))
         counts = np.bincount(local[trained], minlength=len(words))
+        _, pairs, pair_at = _pairs(local, int(np.searchsorted(words, _END)), len(words))
+        contexts = words[pairs // len(words)]
+        pair_hashes = mix(contexts * np.uint64(3) + words[pairs % len(words)])
+        pair_counts = np.bincount(pair_at[trained], minlength=len(pairs))
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, ids.schema) as writer:
             writer.write_table(ids)
@@ -78,8 +96,9 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, train: Column) -> DataF
         one = lambda x: pa.array([x])
         return pa.RecordBatch.from_arrays(
             [one(number), *(pa.array([pa.compress(p, "zstd", asbytes=True)]) for p in packed), *(one([len(p) for p in packed]),),
-             one(words.view(np.int64)), one(counts), one(tables)],
-            names=["block", "sizes", "tokens", "ids", "raw", "words", "counts", "tables"])
+             one(words.view(np.int64)), one(counts), one(tables), one(pair_hashes.view(np.int64)), one(contexts.view(np.int64)), one(pair_counts),
+             one(int(np.searchsorted(words, _END)))],
+            names=["block", "sizes", "tokens", "ids", "raw", "words", "counts", "tables", "pairs", "contexts", "pair_counts", "end"])
 
     def run(batches):
         number, parts, held = TaskContext.get().partitionId() << 32, [], 0
@@ -93,11 +112,21 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, train: Column) -> DataF
         if parts:
             yield finish(number, parts)
 
-    return source.mapInArrow(run, "block long, sizes binary, tokens binary, ids binary, raw array<long>, words array<long>, counts array<long>, tables array<double>")
+    return source.mapInArrow(run, "block long, sizes binary, tokens binary, ids binary, raw array<long>, words array<long>, counts array<long>, tables array<double>, "
+                               "pairs array<long>, contexts array<long>, pair_counts array<long>, end long")
 
 
-def log_chances(owner_sizes: np.ndarray, local: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """log10 of each token's chance, given the document before it and the parent's chance of its word."""
+def pair_chances(count: np.ndarray, followed: np.ndarray, followers: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Chances of words after a word that ``followed`` tokens and ``followers`` distinct ones come after."""
+    return (np.maximum(count - PAIR_DISCOUNT, 0) + (PAIR_STRENGTH + PAIR_DISCOUNT * followers) * parent) / (PAIR_STRENGTH + followed)
+
+
+def log_chances(owner_sizes: np.ndarray, local: np.ndarray, parent: np.ndarray, expected: np.ndarray | None = None) -> np.ndarray:
+    """log10 of each token's chance, given the document before it and the parent's chance of its word.
+
+    ``expected`` is the parent's chance of each token where it depends on more than the word.
+    """
+    expected = parent[local] if expected is None else expected
     first = np.cumsum(owner_sizes) - owner_sizes
     owner = np.repeat(np.arange(len(owner_sizes)), owner_sizes)
     place = np.arange(len(local)) - first[owner]
@@ -109,7 +138,7 @@ def log_chances(owner_sizes: np.ndarray, local: np.ndarray, parent: np.ndarray)
     new = np.cumsum(said == 0) - (said == 0)
     distinct = new - new[first][owner]
     own = np.where(said > 0, said - DOC_DISCOUNT, 0)
-    return np.log10((own + (DOC_STRENGTH + DOC_DISCOUNT * distinct) * parent[local]) / (DOC_STRENGTH + place))
+    return np.log10((own + (DOC_STRENGTH + DOC_DISCOUNT * distinct) * expected) / (DOC_STRENGTH + place))
 
 
 def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,11 +154,21 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     rows = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts", "tables")).alias("place", "w")).select(
         "block", "place", F.col("w.words").alias("word"), F.col("w.counts").alias("count"), F.col("w.tables").alias("tables"))
     known = materialize(rows.filter("count > 0").groupBy("word").agg(F.sum("count").alias("count"), F.sum("tables").alias("tables")))
+    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "contexts", "pair_counts")).alias("place", "p")).select(
+        "block", "place", F.col("p.pairs").alias("pair"), F.col("p.contexts").alias("context"), F.col("p.pair_counts").alias("count"))
+    known_pairs = materialize(pairs.filter("count > 0").groupBy("pair", "context").agg(F.sum("count").alias("count")))
+    following = known_pairs.groupBy("context").agg(F.sum("count").alias("followed"), F.count("*").alias("followers"))
     total = known.agg(F.count("*"), F.sum("count"), F.sum("tables")).first()
     types, tokens, tables = total[0], total[1] or 0, total[2] or 0.0
-    found = rows.select("block", "place", "word").join(known, "word").groupBy("block").agg(
-        F.collect_list("place").alias("places"), F.collect_list("count").alias("found"), F.collect_list("tables").alias("seated"))
-    joined = blocks.select("block", "sizes", "tokens", "ids", "raw", F.size("words").alias("n")).join(found, "block", "left").drop("block")
+    after = known.join(following, F.col("word") == F.col("context"), "left").select(
+        "word", "count", "tables", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("followed", "followers")))
+    found = rows.select("block", "place", "word").join(after, "word").groupBy("block").agg(
+        F.collect_list("place").alias("places"), F.collect_list("count").alias("found"), F.collect_list("tables").alias("seated"),
+        F.collect_list("followed").alias("followed"), F.collect_list("followers").alias("followers"))
+    found_pairs = pairs.select("block", "place", "pair").join(known_pairs.select("pair", "count"), "pair").groupBy("block").agg(
+        F.collect_list("place").alias("pair_places"), F.collect_list("count").alias("pair_found"))
+    joined = blocks.select("block", "sizes", "tokens", "ids", "raw", "end", F.size("words").alias("n")).join(found, "block", "left").join(
+        found_pairs, "block", "left").drop("block")
 
     def run(batches):
         for batch in batches:
@@ -139,19 +178,25 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
                 sizes, local, ids = (pa.decompress(get(c).as_buffer(), n, "zstd", asbytes=True) for c, n in zip(("sizes", "tokens", "ids"), raw))
                 sizes, local = np.frombuffer(sizes, dtype=np.int32).astype(np.int64), np.frombuffer(local, dtype=np.int32).astype(np.int64)
                 ids = pa.ipc.open_stream(ids).read_all().combine_chunks()
-                count, seated = np.zeros(get("n").as_py()), np.zeros(get("n").as_py())
+                count, seated, followed, followers = np.zeros((4, get("n").as_py()))
                 if get("places").is_valid:
                     places = get("places").values.to_numpy()
                     count[places], seated[places] = get("found").values.to_numpy(), get("seated").values.to_numpy()
+                    followed[places], followers[places] = get("followed").values.to_numpy(), get("followers").values.to_numpy()
+                before, pairs, pair_at = _pairs(local, get("end").as_py(), len(count))
+                pair_count = np.zeros(len(pairs))
+                if get("pair_places").is_valid:
+                    pair_count[get("pair_places").values.to_numpy()] = get("pair_found").values.to_numpy()
                 parent = np.maximum(seated - CORPUS_DISCOUNT, 0) + (CORPUS_STRENGTH + CORPUS_DISCOUNT * types) / (types + 1)
                 parent /= CORPUS_STRENGTH + tables
+                expected = pair_chances(pair_count[pair_at], followed[before], followers[before], parent[local])
                 base = np.log10((count + 0.5) / (tokens + 0.5 * (types + 1)))
                 first = np.cumsum(sizes) - sizes
                 n = len(sizes)
                 yield pa.RecordBatch.from_arrays(
                     [ids.column("id").combine_chunks(), ids.column("train").combine_chunks(), pa.array(sizes),
                      pa.array(np.add.reduceat((count > 0)[local].astype(np.int64), first)), pa.array(np.full(n, tokens, dtype=np.int64)),
-                     pa.array(np.add.reduceat(base[local], first)), pa.array(np.add.reduceat(log_chances(sizes, local, parent), first))],
+                     pa.array(np.add.reduceat(base[local], first)), pa.array(np.add.reduceat(log_chances(sizes, local, parent, expected), first))],
                     names=["id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.select(column(id_col)).schema[0].dataType.simpleString()

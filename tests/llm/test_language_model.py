@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartonwise.llm.language_model import log_chances, score_documents, seat
+from cartonwise.llm.language_model import log_chances, pair_chances, score_documents, seat
 
 
 def words(text):
@@ -47,3 +47,16 @@ def test_tables_lie_between_one_and_the_customers():
 def test_nothing_to_train_on(docs_of):
     assert score_documents(docs_of([]), F.lit(True)).count() == 0
     assert score_documents(docs_of([(1, "a b")]), F.lit(False)).first().n_known == 0
+
+
+def test_chances_after_a_word_sum_to_one():
+    counts = np.array([3, 0, 1, 0])
+    assert pair_chances(counts, 4, 2, np.array([0.5, 0.2, 0.2, 0.1])).sum() == pytest.approx(1)
+
+
+def test_the_order_of_words_counts(docs_of):
+    text = " ".join(f"w{i}" for i in range(40))
+    mixed = " ".join(f"w{i * 7 % 40}" for i in range(40))
+    rows = [(i, text) for i in range(60)] + [(100, text), (101, mixed)]
+    got = {r.doc_id: r for r in score_documents(docs_of(rows).repartition(3), F.col("doc_id") < 100).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score) and got[100].score > 0.7 * got[101].score
