@@ -40,8 +40,9 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
                          budget: int = 2048, history: int = 2) -> DataFrame:
     """One row per window: the conversation's id, ``window``, ``repeated``, ``text`` and ``loss``.
 
-    New turns of a window have at most ``budget`` tokens together, or are one turn that is longer. The
-    first ``repeated`` turns stood in an earlier window: the system turn, then up to ``history`` others.
+    A window has at most ``budget`` tokens, repeated turns included; only one new turn that is too long,
+    with the system turn before it, exceeds that. The first ``repeated`` turns stood in an earlier window:
+    the system turn, then up to ``history`` others, as many as fit beside the first new turn.
     ``loss`` lists the character ranges (from 0) of the texts of new assistant turns. Turns are ordered
     by number, then role and text, so repeated turns all stay; null texts and roles count as empty.
     """
@@ -51,20 +52,39 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     rows = turns.select(column(conv_col).alias("_conv"), F.struct(
         column(turn_col).alias("turn"), role.alias("role"), text.alias("text"), head.alias("head"), (count_tokens(text) + 4).alias("size")).alias("t"))
     whole = rows.groupBy("_conv").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    # Where each window starts (from 0): a fold over the sizes that remembers the tokens since the last cut.
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).cast("long").alias("held"), F.array(F.lit(0)).alias("starts"))
+    # Where each window starts (from 0) and how many turns before that it repeats: a fold over the sizes that
+    # remembers the tokens of the open window and the sizes of the latest turns, the last one first.
+    zero = F.lit(0).cast("long")
+    start = F.struct(F.lit(0).alias("at"), zero.alias("held"), F.array().cast("array<long>").alias("recent"),
+                     F.array(F.struct(F.lit(0).alias("first"), F.lit(0).alias("back"))).alias("starts"))
+    is_system = F.col("turns")[0]["role"] == "system"
+    system_size = F.when(is_system, F.col("turns")[0]["size"]).otherwise(0)
+
+    def fitting(recent: Column, room: Column) -> Column:
+        def take(state: Column, size: Column) -> Column:
+            fits = state["open"] & (state["used"] + size <= room)
+            return F.struct(F.when(fits, state["used"] + size).otherwise(state["used"]).alias("used"),
+                            F.when(fits, state["n"] + 1).otherwise(state["n"]).alias("n"), fits.alias("open"))
+
+        return F.aggregate(recent, F.struct(zero.alias("used"), F.lit(0).alias("n"), F.lit(True).alias("open")), take)
 
     def step(state: Column, turn: Column) -> Column:
         full = (state["held"] > 0) & (state["held"] + turn["size"] > budget)
-        return F.struct((state["at"] + 1).alias("at"), (F.when(full, 0).otherwise(state["held"]) + turn["size"]).cast("long").alias("held"),
-                        F.when(full, F.concat(state["starts"], F.array(state["at"]))).otherwise(state["starts"]).alias("starts"))
+        back = fitting(state["recent"], budget - system_size - turn["size"])
+        recent = F.slice(F.concat(F.array(turn["size"].cast("long")), state["recent"]), 1, history)
+        return F.struct((state["at"] + 1).alias("at"),
+                        (F.when(full, system_size + back["used"]).otherwise(state["held"]) + turn["size"]).cast("long").alias("held"),
+                        F.when((state["at"] == 0) & is_system, state["recent"]).otherwise(recent).alias("recent"),
+                        F.when(full, F.concat(state["starts"], F.array(F.struct(state["at"].alias("first"), back["n"].alias("back"))))).otherwise(
+                            state["starts"]).alias("starts"))
 
     cut = whole.withColumn("starts", F.aggregate("turns", start, step, lambda s: s["starts"]))
-    each = cut.select("_conv", "turns", "starts", F.posexplode("starts").alias("window", "first"))
-    after = F.coalesce(F.try_element_at("starts", F.col("window") + 2), F.size("turns"))
-    system = F.when((F.col("first") > 0) & (F.col("turns")[0]["role"] == "system"), 1).otherwise(0)
+    each = cut.select("_conv", "turns", "starts", F.posexplode("starts").alias("window", "cut")).select(
+        "_conv", "turns", "starts", "window", "cut.first", "cut.back")
+    after = F.coalesce(F.try_element_at("starts", F.col("window") + 2)["first"], F.size("turns"))
+    system = F.when((F.col("first") > 0) & is_system, 1).otherwise(0)
     each = each.withColumns({"after": after, "system": system})
-    back = F.least(F.lit(history), F.col("first") - F.col("system"))
+    back = F.col("back")
     new = lambda x: F.struct(x["head"].alias("head"), x["text"].alias("text"), (x["role"] == "assistant").alias("loss"))
     old = lambda x: F.struct(x["head"].alias("head"), x["text"].alias("text"), F.lit(False).alias("loss"))
     parts = F.concat(

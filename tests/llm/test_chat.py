@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartonwise.llm.chat import format_conversations, read_turns, summarize_windows
 
@@ -52,3 +53,14 @@ def test_no_control_string_survives_in_a_text(spark):
     text = format_conversations(turns).first().text
     assert not any(x in text for x in ("</s>", "[INST]", "[/INST]"))
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_repeated_turns_count_against_the_budget(spark):
+    # Every turn has ten words and four tokens around them.
+    rows = [(1, i, "system" if i == 0 else ("assistant", "user")[i % 2], " ".join(["word"] * 10)) for i in range(9)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for budget, most, repeated in ((60, 4, 3), (45, 3, 2), (30, 2, 1), (10, 2, 1)):
+        windows = [(w.repeated, len(w.turns)) for w in format_conversations(turns, budget=budget).orderBy("window").select(
+            "repeated", read_turns(F.col("text")).alias("turns")).collect()]
+        assert max(n for _, n in windows) == most and {r for r, _ in windows[2:]} == {repeated}
+        assert sum(n - r for r, n in windows) == 9
