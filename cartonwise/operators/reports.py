@@ -252,7 +252,7 @@ def cost_ranking(deviation: DataFrame, direction_: str = "over") -> DataFrame:
     else:
         raise ValueError("direction must be 'over' or 'under'")
     ranked = global_rank(kept, ["deviation_ratio"], order)
-    label = F.concat(F.format_string("%.2f", F.lit(100.0) * F.col("deviation_ratio")), F.lit("%"))
+    label = F.concat(F.format_string("%.2f", round_half_even(F.lit(100.0) * F.col("deviation_ratio"), 2)), F.lit("%"))
     return ranked.select(
         "rank", "tracking", "fulfillment_order", "sku", "uom", "uom_qty", "invoice_ts", "cost", "estimated_cost",
         "deviation_ratio", F.when(F.col("deviation_ratio").isNotNull(), label).alias("pct_label"),

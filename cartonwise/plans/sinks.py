@@ -84,8 +84,9 @@ def read_log(spark, path: str) -> DataFrame | None:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    # A run without rows leaves a folder that has no table in it.
-    if not fs.exists(p) or all(f.getPath().getName()[0] in "_." for f in fs.listStatus(p)):
+    # A run without rows leaves a folder that has no table in it. As for Spark, ``_name=value`` holds data.
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    if all(name[0] in "_." and "=" not in name for name in names):
         return None
     return spark.read.parquet(path)
 
@@ -121,22 +122,23 @@ def export_chunks(df: DataFrame, out_dir: str, as_of: dt.date, max_rows: int = 5
     """Write ``df`` as balanced CSV files ``yyyyMMdd_upload_i.csv`` with a header.
 
     The files of one run date live in ``out_dir/yyyyMMdd/``, which the write replaces, so a rerun
-    leaves exactly the new files. Returns the rows with their ``chunk`` and ``file_name``.
+    leaves exactly the new files, and one without rows leaves none. Returns the rows with their
+    ``chunk`` and ``file_name``.
     """
     spark = df.sparkSession
     stamp = as_of.strftime("%Y%m%d")
+    folder = f"{out_dir.rstrip('/')}/{stamp}"
     n = df.count()
     chunked = assign_chunks(df, list(key_cols), n, max_rows).withColumn(
         "file_name", F.concat(F.lit(f"{stamp}_upload_"), F.col("chunk").cast("string"), F.lit(".csv"))
     )
-    if n == 0:
+    if n == 0 and not _exists(spark, folder):
         return chunked
     chunked = materialize(chunked)
     k = len(chunk_sizes(n, max_rows))
-    folder = f"{out_dir.rstrip('/')}/{stamp}"
     (
         chunked.drop("file_name")
-        .repartition(k, "chunk")
+        .repartition(max(k, 1), "chunk")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .options(**CSV_OPTIONS)

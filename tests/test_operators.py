@@ -239,3 +239,20 @@ def test_global_rank_matches_brute_force(spark):
         return (0, 0) if v is None else (1, -v)
     want = {i: 1 + sum(1 for w in values if key(w) < key(v)) for i, v in enumerate(values)}
     assert got == want
+
+
+def test_ranks_of_a_key_that_spans_partitions(spark):
+    df = spark.range(0, 900, 1, 4).select("id", F.when(F.col("id") % 3 > 0, F.lit(0.5)).otherwise(F.col("id") / 900).alias("r"))
+    got = {r.id: r["rank"] for r in ranking.global_rank(df, ["r"], [F.col("r").asc()]).collect()}
+    values = {r.id: r.r for r in df.collect()}
+    assert got == {i: 1 + sum(w < v for w in values.values()) for i, v in values.items()}
+
+
+def test_savings_are_labelled_half_to_even_without_a_signed_zero(spark):
+    ratios = [-0.00125, -0.00001, -0.12345, None]
+    rows = [(None, str(i), None, None, None, None, None, None, -1.0, r) for i, r in enumerate(ratios)]
+    deviation = spark.createDataFrame(rows, "invoice_ts timestamp_ntz, tracking string, fulfillment_order string, sku string, "
+                                      "uom string, uom_qty double, cost decimal(28,2), estimated_cost decimal(18,2), "
+                                      "deviation double, deviation_ratio double")
+    got = {r.tracking: (r["rank"], r.pct_label) for r in reports.cost_ranking(deviation, "under").collect()}
+    assert got == {"3": (1, None), "2": (2, "-12.35%"), "0": (3, "-0.12%"), "1": (4, "0.00%")}

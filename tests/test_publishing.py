@@ -45,6 +45,14 @@ def test_a_smaller_export_leaves_only_its_files_under_dynamic_overwrite(spark, t
     assert rows_of(spark.read.schema(SCHEMA).options(**CSV_OPTIONS).csv(f"{tmp_path}/20250616/*.csv")) == sorted(rows[:5], key=str)
 
 
+def test_an_export_without_rows_leaves_no_files(spark, tmp_path):
+    rows, day = spark.createDataFrame([("A", "EA", 1.0)], SCHEMA), dt.date(2025, 6, 16)
+    assert export_chunks(rows.limit(0), str(tmp_path), day).count() == 0 and not os.listdir(tmp_path)
+    export_chunks(rows, str(tmp_path), day)
+    assert export_chunks(rows.limit(0), str(tmp_path), day).count() == 0
+    assert not [f for f in os.listdir(tmp_path / "20250616") if "csv" in f and f[0] not in "._"]
+
+
 def test_reloaded_predictions_equal_the_published_ones(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     back = jobs.published_csv_reload(spark, folder)
