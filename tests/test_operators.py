@@ -255,4 +255,4 @@ def test_savings_are_labelled_half_to_even_without_a_signed_zero(spark):
                                       "uom string, uom_qty double, cost decimal(28,2), estimated_cost decimal(18,2), "
                                       "deviation double, deviation_ratio double")
     got = {r.tracking: (r["rank"], r.pct_label) for r in reports.cost_ranking(deviation, "under").collect()}
-    assert got == {"3": (1, None), "2": (2, "-12.35%"), "0": (3, "-0.12%"), "1": (4, "0.00%")}
+    assert got == {"3": (1, None), "2": (2, "-12.34%"), "0": (3, "-0.12%"), "1": (4, "0.00%")}
