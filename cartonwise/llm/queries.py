@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartonwise.checkpoints import checkpoint_root, materialize
 from cartonwise.llm.decontaminate import find_contamination
 from cartonwise.llm.html_text import extract_pages
 from cartonwise.llm.language_model import score_documents
@@ -15,6 +17,7 @@ from cartonwise.llm.near_dedup import near_duplicates
 from cartonwise.llm.packing import pack_documents
 from cartonwise.llm.quality_rules import apply_quality_rules, train_quality_model
 from cartonwise.llm.repeats import remove_repeats
+from cartonwise.llm.sharding import number_rows, shard_rows, text_size
 from cartonwise.llm.weak_labels import score_quality, train_quality_scorer
 
 
@@ -82,3 +85,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page, laid out as a reader sees it."""
     return extract_pages(read(spark, folder, "pages"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read(spark, folder, "documents").select("doc_id", text_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"))
+    slot_maps = f"{checkpoint_root(spark)}/slot_maps/{uuid.uuid4().hex}"
+    placed = number_rows(shard_rows(materialize(rows), slot_maps, 40, size=F.col("size")))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
