@@ -1,7 +1,7 @@
 """Scans of the raw input tables.
 
 Each input is read by name from a folder of Parquet tables (``<folder>/<name>.parquet``) or from a
-JDBC source. Scans are lazy: projections and literal date filters written downstream reach the
+database. Scans are lazy: projections and literal date filters written downstream reach the
 Parquet reader as ``ReadSchema`` / ``PushedFilters``.
 """
 
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartonwise.schemas import INPUT_SCHEMAS
+from cartonwise.sources.database import Database
 
 # The raw inputs of the weekly jobs.
 INPUT_TABLES = (
@@ -27,33 +28,9 @@ INPUT_TABLES = (
 )
 
 
-def read_table(
-    spark: SparkSession,
-    source: str,
-    columns: list[str] | None = None,
-    predicate: Column | str | None = None,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-) -> DataFrame:
-    """Scan one table, optionally projected and filtered.
-
-    ``fmt="jdbc"`` reads ``source`` as a table name with the given connection ``options``
-    (url, user, partitionColumn, ...); any other format reads ``source`` as a path.
-    """
-    if fmt == "jdbc":
-        df = spark.read.format("jdbc").options(**(options or {})).option("dbtable", source).load()
-    else:
-        df = spark.read.format(fmt).options(**(options or {})).load(source)
-    if columns:
-        df = df.select(*columns)
-    if predicate is not None:
-        df = df.filter(predicate)
-    return df
-
-
 @dataclass
 class InputTables:
-    """The raw inputs of one run, read from a folder of Parquet tables under declared schemas.
+    """The raw inputs of one run, from a folder of Parquet tables or a database, under declared schemas.
 
     ``overrides`` replaces a table by a DataFrame, e.g. the weekly postage feed extended with
     freshly loaded report files.
@@ -62,23 +39,29 @@ class InputTables:
     spark: SparkSession
     folder: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    database: Database | None = None
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
         if name not in self._scans:
-            reader = self.spark.read
-            if name in INPUT_SCHEMAS:
-                reader = reader.schema(INPUT_SCHEMAS[name])
-            self._scans[name] = reader.parquet(self.path(name))
+            self._scans[name] = self._scan(name)
         return self._scans[name]
 
+    def _scan(self, name: str) -> DataFrame:
+        if self.database is not None:
+            return self.database.read(self.spark, name)
+        reader = self.spark.read
+        if name in INPUT_SCHEMAS:
+            reader = reader.schema(INPUT_SCHEMAS[name])
+        return reader.parquet(self.path(name))
+
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def with_table(self, name: str, df: DataFrame) -> "InputTables":
-        return InputTables(self.spark, self.folder, {**self.overrides, name: df})
+        return InputTables(self.spark, self.folder, {**self.overrides, name: df}, self.database)
 
     box_log = property(lambda self: self.table("box_log"))
     fedex_invoices = property(lambda self: self.table("fedex_invoices"))

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 from cartonwise import jobs
 from cartonwise.plans.ingest import ReportStore
-from cartonwise.sources.xlsx import parse_workbooks
+from cartonwise.sources.xlsx import parse_workbooks, report_files
+from cartonwise.streaming import incremental
 
 HEADER = ["Tracking Number", "Postmark Date", "Transaction Date (GMT)", "Weight (lb)", "Package Height",
           "Package Length", "Package Width", "Transaction Amount"]
@@ -120,3 +121,22 @@ def test_read_xlsx_reports_from_a_folder(spark, tmp_path):
 
     rows = read_xlsx_reports(spark, str(tmp_path)).collect()
     assert sorted((r.file_name, r.error is None) for r in rows) == [("broken.xlsx", False), ("week1.xlsx", True)]
+
+
+def test_files_of_a_drop_folder_load_once_each(spark, tmp_path):
+    """The workbooks and the note are made up for the test; a file from an earlier year arrives late."""
+    drop, job = tmp_path / "drop", str(tmp_path / "job")
+    drop.mkdir()
+    row = ["'9400111", 45817.5, "2025-06-09 17:39:19", None, 15.8, 4.5, 4.8, 5.21]
+    (drop / "a.xlsx").write_bytes(make_workbook([row]))
+    (drop / "note.txt").write_text("not a report")
+    assert incremental.report_folder_stream(spark, str(drop), job, dt.date(2025, 6, 9)).count() == 1
+    (drop / "b.xlsx").write_bytes(make_workbook([row, row]))
+    os.utime(drop / "b.xlsx", (1_000_000_000, 1_000_000_000))
+    (drop / "broken.xlsx").write_bytes(b"not a workbook")
+    for _ in range(2):
+        assert incremental.report_folder_stream(spark, str(drop), job, dt.date(2025, 6, 16)).count() == 3
+    files = report_files(spark, str(drop)).select("file_name")
+    got = {tuple(r) for r in ReportStore(spark, f"{job}/reports").account(files).collect()}
+    assert got == {("a.xlsx", "loaded", 1, "a_2025-06-09.xlsx"), ("b.xlsx", "loaded", 2, "b_2025-06-16.xlsx"),
+                   ("broken.xlsx", "unreadable", 0, None), ("note.txt", "ignored", 0, None)}
