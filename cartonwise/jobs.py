@@ -8,14 +8,15 @@ that publish tables or logs keep them under the session's ``spark.checkpoint.dir
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from cartonwise.checkpoints import materialize
 from cartonwise.config import RunConfig
-from cartonwise.operators import carriers, cleaning, clustering, forecast, reports, sketches, weight_model
+from cartonwise.operators import carriers, cleaning, clustering, forecast, outcomes, reports, sketches, weight_model
 from cartonwise.plans import runs
 from cartonwise.plans.ingest import ReportStore
 from cartonwise.plans.sinks import export_chunks
@@ -335,6 +336,21 @@ def parcel_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.parcel_coverage(plan.parcels, plan.inputs.shipping_lines, plan.attributed, plan.history)
 
 
+def missing_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ordered SKUs and units without a prediction, and where their parcels were lost."""
+    cfg, plan = RunConfig(), _plan(spark, input_dir)
+    plan.parcels = materialize(plan.parcels)  # read by itself, with SKUs and in the predictions
+    since = carriers.months_before(cfg.as_of, cfg.order_months)
+    lines = plan.inputs.shipping_lines.filter(F.col("order_date").between(F.lit(since), F.lit(cfg.as_of)))
+    return outcomes.missing_predictions(lines, plan.parcels, plan.attributed, plan.predictions)
+
+
+def sku_shipping_margin(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each SKU and unit earns after goods cost and billed shipping."""
+    plan = _plan(spark, input_dir)
+    return outcomes.sku_shipping_margin(plan.history, plan.charges)
+
+
 def previous_week_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Postage rows of the previous Monday-to-Sunday week with the period label."""
     return reports.previous_week_window(InputTables(spark, input_dir).usps_weekly, RunConfig().as_of)
@@ -391,6 +407,16 @@ def weekly_prediction_backfill(spark: SparkSession, input_dir: str) -> DataFrame
     return runs.weekly_prediction_backfill(InputTables(spark, input_dir), workspace(spark, input_dir, "backfill"), dates)
 
 
+def prediction_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Spans of weekly runs since March 2025 in which a SKU's prediction stayed the same."""
+    return outcomes.prediction_changes(weekly_prediction_backfill(spark, input_dir))
+
+
+def catalog_update(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The catalog after the week's upload; upload rows that fit none of its rows are set aside."""
+    return runs.load_catalog(InputTables(spark, input_dir), workspace(spark, input_dir, "catalog"))
+
+
 def report_log_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     """Drift and cost logs rebuilt for every Monday since March 2025, as headline figures per ISO week."""
     dates = runs.mondays(dt.date(2025, 3, 3), dt.date(2025, 6, 16))
@@ -491,6 +517,11 @@ def weight_model_imputation(spark: SparkSession, input_dir: str) -> DataFrame:
     return weight_model.weight_model_imputation(_plan(spark, input_dir).latest)
 
 
+def shipping_cost_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cost lines of the last two weeks with the cost learned from earlier invoices."""
+    return runs.learned_shipping_costs(InputTables(spark, input_dir))
+
+
 def prediction_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Error of predictions made from parcels before 2025-05-19 on the parcels shipped since."""
     return runs.prediction_backtest(InputTables(spark, input_dir), dt.date(2025, 5, 19))

@@ -26,17 +26,17 @@ def single_sku_orders(shipping: DataFrame, cfg: RunConfig = RunConfig()) -> Data
     so an order with many repeated lines costs one row per distinct SKU in the shuffle.
     """
     start = add_months(cfg.as_of, -cfg.order_months)
-    pairs = (
-        shipping.filter(F.col("order_date").between(F.lit(start), F.lit(cfg.as_of)))
-        .filter(F.col("sku").isNotNull())
-        .select("order_id", "sku")
-        .distinct()
-    )
+    return one_sku_orders(shipping.filter(F.col("order_date").between(F.lit(start), F.lit(cfg.as_of))))
+
+
+def one_sku_orders(lines: DataFrame, keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
+    """The keys whose ``lines`` name exactly one distinct non-NULL SKU, with that SKU."""
+    pairs = lines.filter(F.col("sku").isNotNull()).select(*keys, "sku").distinct()
     return (
-        pairs.groupBy("order_id")
+        pairs.groupBy(*keys)
         .agg(F.count("sku").alias("_skus"), F.min("sku").alias("sku"))
         .filter(F.col("_skus") == 1)
-        .select("order_id", "sku")
+        .select(*keys, "sku")
     )
 
 
@@ -59,7 +59,12 @@ def parcel_attribution(parcels: DataFrame, shipping: DataFrame, orders: DataFram
     Repeated order lines repeat the parcel, as the billing data does. The parcel side is joined on
     a per-parcel key (tracking), so a hot SKU does not make a hot join key.
     """
-    lines = single_pack_lines(shipping, orders).select("tracking", "sku", "uom", "uom_qty", "order_id")
+    return attribute_to_lines(parcels, single_pack_lines(shipping, orders))
+
+
+def attribute_to_lines(parcels: DataFrame, pack_lines: DataFrame) -> DataFrame:
+    """Parcel rows joined to ``pack_lines`` (see ``single_pack_lines``) on tracking."""
+    lines = pack_lines.select("tracking", "sku", "uom", "uom_qty", "order_id")
     return parcels.filter(not_blank(F.col("tracking"))).join(lines, "tracking", "inner").select(
         "carrier", "tran_ts", "invoice_ts", "tracking", "sku", "uom", "uom_qty", "order_id", *MEASURES
     )

@@ -35,22 +35,6 @@ def after_cutoff(col, cutoff: dt.date):
     return col > F.lit(cutoff)
 
 
-def lookback_window(df: DataFrame, col: str, as_of: dt.date, months: int = 0, days: int = 0,
-                    inclusive: bool = False, upper: bool = False) -> DataFrame:
-    """Keep a trailing period of ``col`` before ``as_of``.
-
-    Invoice windows exclude the cutoff day (``inclusive=False``); order and sales windows include
-    it. ``upper`` also drops rows after ``as_of``. The bounds are literals, so the filter reaches
-    the Parquet scan.
-    """
-    cutoff = add_months(as_of, -months) - dt.timedelta(days=days)
-    day = F.to_date(F.col(col))
-    keep = day >= F.lit(cutoff) if inclusive else day > F.lit(cutoff)
-    if upper:
-        keep = keep & (day <= F.lit(as_of))
-    return df.filter(keep)
-
-
 def tracking_key(carrier: str, df: DataFrame):
     """The parcel key of a carrier's rows: FedEx prefix followed by id (NULL if either is NULL),
     USPS without apostrophes, UPS and the packing log as given."""
@@ -108,28 +92,29 @@ def box_measurements(box_log: DataFrame) -> DataFrame:
     )
 
 
+def conform_postage(feed: DataFrame, cutoff: dt.date) -> DataFrame:
+    """One postage feed in common form: distinct rows with a transaction date after ``cutoff``."""
+    return (
+        feed.select(
+            F.col("postmark_ts").cast("timestamp_ntz").alias("tran_ts"),
+            parse_text_timestamp(F.col("transaction_ts")).alias("invoice_ts"),
+            tracking_key("usps", feed).alias("tracking"),
+            *MEASURES,
+            "net_charge",
+        )
+        .filter(F.col("invoice_ts").isNotNull())
+        .filter(after_cutoff(F.to_date("invoice_ts"), cutoff))
+        .distinct()
+    )
+
+
 def usps_feed(monthly: DataFrame, weekly: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """Align the monthly and weekly postage feeds, window and deduplicate each, and stack them.
 
     Rows present in both feeds are kept twice here; ``usps_measurements`` merges them.
     """
-
-    def conform(feed: DataFrame, months: int) -> DataFrame:
-        cutoff = months_before(cfg.as_of, months)
-        return (
-            feed.select(
-                F.col("postmark_ts").cast("timestamp_ntz").alias("tran_ts"),
-                parse_text_timestamp(F.col("transaction_ts")).alias("invoice_ts"),
-                tracking_key("usps", feed).alias("tracking"),
-                *MEASURES,
-                "net_charge",
-            )
-            .filter(F.col("invoice_ts").isNotNull())
-            .filter(after_cutoff(F.to_date("invoice_ts"), cutoff))
-            .distinct()
-        )
-
-    return conform(monthly, cfg.usps_monthly_months).unionByName(conform(weekly, cfg.usps_weekly_months))
+    return conform_postage(monthly, months_before(cfg.as_of, cfg.usps_monthly_months)).unionByName(
+        conform_postage(weekly, months_before(cfg.as_of, cfg.usps_weekly_months)))
 
 
 def fedex_tracking(fedex: DataFrame):

@@ -224,13 +224,6 @@ def mask_iqr_outliers(df: DataFrame, cols: list[str] = MEASURES, keys: list[str]
     return joined.withColumns(masked).select(*df.columns)
 
 
-def impute_median(df: DataFrame, cols: list[str] = MEASURES, keys: list[str] = GROUP) -> DataFrame:
-    """Fill NULLs with the median of the group's remaining values; dims are not re-sorted."""
-    medians = df.groupBy(*keys).agg(*[F.median(F.col(c)).alias(f"_med_{c}") for c in cols])
-    joined = df.join(medians, keys, "left")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in cols}).select(*df.columns)
-
-
 REPAIRED_COLUMNS = [
     "tran_ts", "invoice_ts", "tracking", "sku", "uom", "uom_norm", "uom_qty", *MEASURES,
     *SPEC_COLUMNS, "base_unit", "sales_status", "total_sales", "total_cost",

@@ -79,8 +79,13 @@ def shipment_costs(
     rows, so a repeated order line doubles it, as the billing data does.
     """
     cutoff = cfg.as_of - dt.timedelta(days=cfg.cost_days)
-    recent = charges.filter(F.to_date("invoice_ts") > F.lit(cutoff)).filter(not_blank(F.col("tracking")))
-    lines = single_pack_lines(shipping, orders).select(
+    return line_costs(charges.filter(F.to_date("invoice_ts") > F.lit(cutoff)), single_pack_lines(shipping, orders))
+
+
+def line_costs(charges: DataFrame, pack_lines: DataFrame) -> DataFrame:
+    """The charges summed per invoice and order line, for ``pack_lines`` (see ``single_pack_lines``)."""
+    recent = charges.filter(not_blank(F.col("tracking")))
+    lines = pack_lines.select(
         "tracking", "fulfillment_order", "sku", "uom", "uom_qty", "estimated_cost"
     )
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartonwise.functions.dates import iso_week, iso_year
@@ -18,12 +18,12 @@ def _ratio(value, base):
     return F.when(base != 0, round_half_even((value - base) / base, 2))
 
 
-def catalog_drift(upload: DataFrame, catalog: DataFrame, run_date: dt.date) -> DataFrame:
+def catalog_drift(upload: DataFrame, catalog: DataFrame, run_date: dt.date | Column) -> DataFrame:
     """Join each upload row to every catalog row with the same sku and uom (exactly).
 
     Catalog rows with a NULL width are dropped before their text is read as numbers; an empty
     width is kept and reads as NULL. Changes are relative to the catalog value, 2 places,
-    NULL when the catalog value is 0 or missing.
+    NULL when the catalog value is 0 or missing. ``run_date`` can be a column of ``upload``.
     """
     cat = catalog.filter(F.col("catalog_width").isNotNull()).select(
         "sku",
@@ -34,7 +34,7 @@ def catalog_drift(upload: DataFrame, catalog: DataFrame, run_date: dt.date) -> D
     joined = upload.join(cat, ["sku", "uom"], "inner")
     dim_sum = F.col("height") + F.col("length") + F.col("width")
     cat_sum = F.col("catalog_height") + F.col("catalog_length") + F.col("catalog_width")
-    run = F.lit(run_date)
+    run = F.lit(run_date)  # a column stays as it is
     return joined.select(
         "sku", "uom", "uom_qty", *MEASURES,
         "catalog_uom_qty", *[f"catalog_{m}" for m in MEASURES],

@@ -535,11 +535,35 @@ _FINAL = {
     "cost_ranking": (
         "SELECT rank() OVER (ORDER BY deviation_ratio DESC NULLS FIRST) AS rank, tracking, fulfillment_order, sku, uom, uom_qty, "
         "invoice_ts, cost, estimated_cost, deviation_ratio, CASE WHEN deviation_ratio IS NOT NULL THEN "
-        "printf('%.2f', 100.0 * deviation_ratio) || '%' END AS pct_label FROM ("
+        "printf('%.2f', " + round_even("100.0 * deviation_ratio", 2) + ") || '%' END AS pct_label FROM ("
         " SELECT *, cost - estimated_cost AS deviation, CASE WHEN estimated_cost <> 0 THEN "
         " CAST(cost - estimated_cost AS DOUBLE) / CAST(estimated_cost AS DOUBLE) END AS deviation_ratio FROM cost_log)"
         " WHERE deviation > 0"
     ),
+    "missing_predictions": (
+        "SELECT l.sku, l.uom_norm, count(DISTINCT l.order_id) AS orders, count(DISTINCT l.tracking) AS shipped, "
+        "count(DISTINCT p.tracking) AS billed, CASE WHEN count(DISTINCT l.tracking) = 0 THEN 'not shipped' "
+        "WHEN count(DISTINCT p.tracking) = 0 THEN 'not billed' WHEN NOT bool_or(coalesce(a.known, false)) THEN 'not attributed' "
+        "ELSE 'incomplete' END AS reason FROM ("
+        f" SELECT sku, {uom_norm('uom')} AS uom_norm, order_id, CASE WHEN NOT {blank('tracking')} THEN tracking END AS tracking"
+        f" FROM shipping_lines WHERE order_date BETWEEN {CUT_4_MONTHS} AND {RUN_DATE} AND sku IS NOT NULL AND uom IS NOT NULL) l "
+        "LEFT JOIN (SELECT DISTINCT tracking FROM parcels) p ON l.tracking = p.tracking "
+        f"LEFT JOIN (SELECT DISTINCT sku, {uom_norm('uom')} AS uom_norm, true AS known FROM attributed) a ON l.sku = a.sku AND l.uom_norm = a.uom_norm "
+        "WHERE NOT EXISTS (FROM predictions q WHERE q.sku = l.sku AND q.uom_norm = l.uom_norm) GROUP BY l.sku, l.uom_norm"
+    ),
+    "sku_shipping_margin": (
+        "SELECT *, CASE WHEN total_sales <> 0 THEN CAST(margin AS DOUBLE) / CAST(total_sales AS DOUBLE) END AS margin_ratio FROM ("
+        " SELECT *, total_sales - total_cost - shipping_cost AS margin FROM ("
+        "  SELECT h.sku, h.uom_norm, count(*) AS parcels, sum(h.total_sales) AS total_sales, sum(h.total_cost) AS total_cost,"
+        "  sum((SELECT sum(net_charge) FROM charges c WHERE c.tracking = h.tracking)) AS shipping_cost FROM history h"
+        "  WHERE h.total_sales IS NOT NULL AND h.total_cost IS NOT NULL AND h.tracking IN (SELECT tracking FROM charges)"
+        "  GROUP BY h.sku, h.uom_norm))"
+    ),
+    "catalog_update": (
+        "SELECT c.sku, c.uom, c.uom_qty, c.base_unit, c.spec_weight, c.spec_height, c.spec_length, c.spec_width, "
+        + ", ".join(f"CASE WHEN u.sku IS NULL THEN {num(f'c.catalog_{m}')} ELSE u.{m} END" for m in ("weight", "height", "length", "width"))
+        + ", u.sku IS NOT NULL AS updated FROM sku_catalog c LEFT JOIN upload u ON c.sku = u.sku AND c.uom = u.uom AND c.uom_qty = u.uom_qty"
+    ),
     "drift_detail": (
         "SELECT run_date, iso_week, sku, uom, weight_change, dims_change, "
         "CASE WHEN wd > 0 THEN 'up' WHEN wd < 0 THEN 'down' ELSE 'unchanged' END AS weight_status, "
@@ -578,6 +602,8 @@ _FINAL = {
     ),
 }
 
+_FINAL["cost_ranking_under"] = _FINAL["cost_ranking"].replace("deviation_ratio DESC", "deviation_ratio ASC").replace("deviation > 0", "deviation < 0")
+
 CHAIN_SQL = {name: f"{CHAIN}\n{final}" for name, final in _FINAL.items()}
 
 

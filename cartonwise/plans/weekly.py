@@ -69,9 +69,13 @@ class WeeklyPlan:
     def orders(self) -> DataFrame:
         return attribution.single_sku_orders(self.inputs.shipping_lines, self.cfg)
 
+    @cached_property
+    def pack_lines(self) -> DataFrame:
+        return attribution.single_pack_lines(self.inputs.shipping_lines, self.orders)
+
     @cached_property
     def attributed(self) -> DataFrame:
-        return attribution.parcel_attribution(self.parcels, self.inputs.shipping_lines, self.orders)
+        return attribution.attribute_to_lines(self.parcels, self.pack_lines)
 
     @cached_property
     def measurements(self) -> DataFrame:
