@@ -10,6 +10,7 @@ stretches of bounded size; nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -31,6 +32,9 @@ SENTENCE_CUT, INNER_CUT = 1, 6
 INNER_STEP = 16
 STRETCH_TOKENS = 1 << 19
 
+#: White space, as the split pattern has it, in runs too long for the tokenizer's own search.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 _ENCODERS: dict[int, tuple] = {}
 
 
@@ -49,6 +53,18 @@ def _encoder(ranks: bytes):
     return _ENCODERS[key]
 
 
+def token_ids(encoder, text: str) -> list[int]:
+    """The ids of a text. The split pattern takes a run of white space whole, but for its last character if
+    more text follows; a very long run is cut out by that rule, since searching it overflows the stack."""
+    ids, at = [], 0
+    for gap in LONG_GAP.finditer(text):
+        more = gap.end() < len(text) and not text.startswith(END_OF_TEXT, gap.end())
+        ids += encoder.encode(text[at : gap.start()], allowed_special="all")
+        at = gap.end() - more
+        ids += encoder._encode_single_piece(text[gap.start() : at])
+    return ids + encoder.encode(text[at:], allowed_special="all")
+
+
 def choose_cuts(cuts: np.ndarray, penalties: np.ndarray, length: int, open_end: bool = False) -> list[int]:
     """The ends of the sequences of the cheapest packing of [0, cuts[-1]).
 
@@ -167,7 +183,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
         for part in slices(batches, "text"):
             id_type = part.schema.field("id").type
             for doc_id, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                stream.add(doc_id, np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4"))
+                stream.add(doc_id, np.array([*token_ids(encoder, text or ""), end_id], dtype="<u4"))
                 if stream.size >= stretch_tokens:
                     tokens, rows = stream.settle(ends, last=False)
                     if rows:

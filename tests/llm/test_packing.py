@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cartonwise.llm.packing import choose_cuts, pack_documents
+from cartonwise.llm.packing import _encoder, choose_cuts, pack_documents, token_ids
 
 
 def test_cuts_are_the_cheapest():
@@ -51,6 +51,20 @@ def test_every_id_lies_in_one_piece(spark, docs_of, data_dir, stretch):
     assert padding < 0.01 * sum(p.length for p in pieces)
 
 
+def test_very_long_white_space_has_the_tokenizers_ids():
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
+    expected = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        encoder, _ = _encoder(file.read())
+    gap = " " * 150_000
+    texts = [" " * 2_000_000, f"a{gap}b", f"{gap}\n", f"a.{gap}\n1{gap}", f"{gap}<|endoftext|>{gap}\u00a0x", f"\n{gap}\x1c{gap}"]
+    for text in texts:
+        assert token_ids(encoder, text) == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(docs_of):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
