@@ -36,7 +36,8 @@ IMPLIED = {
 }
 #: Elements that may stand in a head; any other one, and text, begins the body.
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
-HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.IGNORECASE)
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(hidden|collapse|visible|initial)\b", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -69,8 +70,9 @@ class _Flow:
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # element, and whether it is hidden
+        self.open: list[tuple[str, bool, bool]] = []  # element, whether it is not displayed, visibility around it
         self.hidden = self.preserved = 0
+        self.visible = True  # passed on to inner elements, which may change it, unlike not being displayed
         self.flows = [_Flow()]
         self.lists: list[int | None] = []  # number of the last item, or None for bullets
         self.tables: list[list[list[str]]] = []
@@ -93,8 +95,11 @@ class _Page(HTMLParser):
                 flow.line_break(flow.due + 1 if tag == "br" else 1)
             return
         attributes = dict(attrs)
-        unseen = tag in UNSEEN or "hidden" in attributes or bool(HIDDEN.search(attributes.get("style") or ""))
-        self.open.append((tag, unseen))
+        style = attributes.get("style") or ""
+        unseen = tag in UNSEEN or "hidden" in attributes or bool(NOT_DISPLAYED.search(style))
+        self.open.append((tag, unseen, self.visible))
+        if set_here := VISIBILITY.findall(style):
+            self.visible = set_here[-1].lower() in ("visible", "initial")
         self.hidden += unseen
         if self.hidden:
             return
@@ -111,8 +116,9 @@ class _Page(HTMLParser):
             if self.lists and self.lists[-1] is not None:
                 self.lists[-1] += 1
                 mark = f"{self.lists[-1]}."
-            self.flows[-1].write("  " * max(len(self.lists) - 1, 0) + mark, as_is=True)
-            self.flows[-1].space = True
+            if self.visible:
+                self.flows[-1].write("  " * max(len(self.lists) - 1, 0) + mark, as_is=True)
+                self.flows[-1].space = True
         elif tag == "table":
             self.tables.append([])
         elif tag == "tr" and self.tables:
@@ -137,7 +143,7 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         fence = {"table"} if tag in ("td", "th", "tr", "tbody", "tfoot", "thead") else {"td", "th"} - {tag} if tag != "table" else set()
-        if tag == "p" and not any(t == "p" for t, _ in self.open):
+        if tag == "p" and not any(t == "p" for t, *_ in self.open):
             if not self.hidden:
                 self._break(tag)
             return
@@ -150,7 +156,7 @@ class _Page(HTMLParser):
                 return
 
     def _close(self) -> None:
-        tag, unseen = self.open.pop()
+        tag, unseen, self.visible = self.open.pop()
         was_hidden = self.hidden > 0
         self.hidden -= unseen
         if was_hidden:
@@ -172,16 +178,23 @@ class _Page(HTMLParser):
         self._break(tag)
 
     def _write_table(self, rows: list[list[str]]) -> None:
-        cells = [[SPACES.sub(" ", c) for c in row] for row in rows if any(row)]
-        widths = [max(len(row[k]) for row in cells if k < len(row)) for k in range(max(map(len, cells), default=0))]
-        for row in cells:
+        """Rows in aligned columns; where a cell has several lines, the row's cells stand below each other."""
+        rows = [[c if "\n" in c else SPACES.sub(" ", c) for c in row] for row in rows if any(row)]
+        short = [row for row in rows if not any("\n" in c for c in row)]
+        widths = [max(len(row[k]) for row in short if k < len(row)) for k in range(max(map(len, short), default=0))]
+        for row in rows:
             self.flows[-1].line_break(1)
+            if any("\n" in c for c in row):
+                for cell in filter(None, row):
+                    self.flows[-1].write(cell, as_is=True)
+                    self.flows[-1].line_break(1)
+                continue
             self.flows[-1].write("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() or " ", as_is=True)
 
     def handle_data(self, data: str) -> None:
         if SPACES.sub("", data):
             self._end_head()
-        if not self.hidden:
+        if not self.hidden and self.visible:
             self.flows[-1].write(data, as_is=self.preserved > 0)
 
     def rendered(self) -> str:

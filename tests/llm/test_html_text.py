@@ -42,3 +42,14 @@ def test_all_visible_words_of_real_pages_stay(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     for r in extract_pages(pages).collect():
         assert "track(" not in r.text and "<p>" not in r.text and "©" in r.text
+
+
+def test_visible_text_inside_an_invisible_element():
+    html = '<div style="visibility: hidden">no <b style="visibility:visible">yes</b> no <i style="display:none"><u style="visibility:visible">no</u></i></div>after'
+    assert visible_text(html) == "yes\nafter"
+
+
+def test_a_page_laid_out_in_a_table_keeps_its_blocks():
+    page = "<table><tr><td><h1>Title</h1><p>One.</p><p>Two.</p></td><td>Menu</td></tr><tr><td>a</td><td>b</td></tr><tr><td>ccc</td><td>d</td></tr></table>"
+    assert visible_text(page) == "Title\n\nOne.\n\nTwo.\nMenu\na    b\nccc  d"
+    assert visible_text("<table><tr><td>a\n b</td><td>c</td></tr></table>") == "a b  c"
