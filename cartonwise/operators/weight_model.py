@@ -1,10 +1,11 @@
 """Filling missing parcel weights with a learned model instead of the group mode.
 
-A linear regression (Spark ML, fitted with distributed aggregation) predicts weight from the
+Two linear regressions (Spark ML, fitted with distributed aggregation) predict weight from the
 parcel's box (sorted dims, volume, dim sum), pack quantity and the supplier's spec weight and
-volume. Only rows with a measured weight train the model; rows without one get its prediction,
-floored at a small positive weight. ``holdout_error`` reports the error on rows held out of
-training, so the model can be compared with the mode.
+volume. The first serves SKUs and units without any measured weight. The second also knows the median
+weight of the SKU and unit, and learns how the box moves a parcel away from it; weights keyed several times
+too high or low do not train it. Rows without a weight get the prediction, floored at a small positive
+weight. ``holdout_error`` compares both with the mode on rows held out of training.
 """
 
 from __future__ import annotations
@@ -39,23 +40,37 @@ def weight_features(df: DataFrame) -> DataFrame:
     )
 
 
-def fit_weight_model(train: DataFrame) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURES], outputCol="_features")
-    lr = LinearRegression(featuresCol="_features", labelCol="weight", predictionCol="_predicted", regParam=0.01,
-                          elasticNetParam=0.0)
-    return Pipeline(stages=[assembler, lr]).fit(weight_features(train).filter(F.col("weight").isNotNull()))
+def with_usual(df: DataFrame, usual: DataFrame) -> DataFrame:
+    """Adds ``_f_usual``, the median weight of the row's SKU and unit, NULL if none was measured."""
+    same = F.col("sku").eqNullSafe(F.col("_u_sku")) & F.col("uom_norm").eqNullSafe(F.col("_u_norm"))
+    return df.join(usual, same, "left").drop("_u_sku", "_u_norm")
 
 
-def predict_weight(model: PipelineModel, df: DataFrame) -> DataFrame:
-    scored = model.transform(weight_features(df))
-    return scored.withColumn("_predicted", F.greatest(F.col("_predicted"), F.lit(MIN_WEIGHT)))
+class WeightModel:
+    def __init__(self, train: DataFrame):
+        measured = train.filter(F.col("weight").isNotNull())
+        self.usual = measured.groupBy(F.col("sku").alias("_u_sku"), F.col("uom_norm").alias("_u_norm")).agg(F.median("weight").alias("_f_usual"))
+        rows = weight_features(with_usual(measured, self.usual))
+        self.general = self._fit(rows, FEATURES, "_general")
+        near = F.col("weight").between(F.col("_f_usual") / 2, F.col("_f_usual") * 2)
+        self.specific = self._fit(rows.filter(near), [*FEATURES, "usual"], "_specific")
 
+    @staticmethod
+    def _fit(rows: DataFrame, features: list[str], name: str) -> PipelineModel:
+        assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol=f"{name}_features", handleInvalid="keep")
+        regression = LinearRegression(featuresCol=f"{name}_features", labelCol="weight", predictionCol=name, regParam=0.01)
+        return Pipeline(stages=[assembler, regression]).fit(rows)
 
-def weight_model_imputation(latest: DataFrame, seed: int = 7) -> DataFrame:
+    def predict(self, df: DataFrame) -> DataFrame:
+        scored = self.specific.transform(self.general.transform(weight_features(with_usual(df, self.usual))))
+        chosen = F.when(F.col("_f_usual").isNull(), F.col("_general")).otherwise(F.col("_specific"))
+        return scored.withColumn("_predicted", F.greatest(chosen, F.lit(MIN_WEIGHT)))
+
+
+def weight_model_imputation(latest: DataFrame) -> DataFrame:
     """Zeros become NULL; a missing weight takes the model's prediction (``weight_source`` says which)."""
     rows = zero_to_null(latest)
-    model = fit_weight_model(rows)
-    scored = predict_weight(model, rows)
+    scored = WeightModel(rows).predict(rows)
     return scored.select(
         "tracking", "sku", "uom_norm",
         F.coalesce(F.col("weight"), F.col("_predicted")).alias("weight"),
@@ -75,7 +90,7 @@ def holdout_error(latest: DataFrame, every: int = 5) -> DataFrame:
     train, test = rows.filter(~held), rows.filter(held)
     modes = train.groupBy("sku", "uom_norm").agg(F.mode("weight", deterministic=True).alias("_mode"))
     modes = modes.withColumnsRenamed({"sku": "_sku", "uom_norm": "_norm"})
-    scored = predict_weight(fit_weight_model(train), test)
+    scored = WeightModel(train).predict(test)
     scored = scored.join(modes, F.col("sku").eqNullSafe(F.col("_sku")) & F.col("uom_norm").eqNullSafe(F.col("_norm")), "left")
     return scored.groupBy(F.col("_mode").isNotNull().alias("has_mode")).agg(
         F.count(F.lit(1)).alias("n"),

@@ -54,7 +54,7 @@ def test_weight_model_beats_a_constant_on_held_out_parcels(spark, data_dir):
     mean = measured.agg(F.avg("weight")).first()[0]
     constant_mae = measured.agg(F.avg(F.abs(F.col("weight") - F.lit(mean)))).first()[0]
     assert err.n > 0
-    assert err.model_error < constant_mae
+    assert err.model_error < err.mode_error < constant_mae
     filled = jobs.weight_model_imputation(spark, folder)
     assert filled.filter(F.col("weight").isNull()).count() == 0
 
