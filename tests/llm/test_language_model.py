@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartonwise.llm.language_model import log_chances, pair_chances, score_documents, seat
+from cartonwise.llm.language_model import PAIR_DISCOUNT, corpus_chances, log_chances, pack, pair_chances, score_documents, seat, unpack
 
 
 def words(text):
@@ -31,17 +31,46 @@ def test_scores_of_real_texts(spark, data_dir, docs_of):
     assert sum(r.score for r in unseen) > 0.97 * sum(r.base_score for r in unseen)
 
 
-def test_chances_sum_to_one():
+def test_chances_in_a_document_sum_to_one():
     parent = np.array([0.5, 0.2, 0.2, 0.1])
     before = [0, 0, 1, 0, 2, 2]
-    chances = [10 ** log_chances(np.array([7]), np.array([*before, w]), parent)[-1] for w in range(4)]
+    chances = [10 ** log_chances(np.array([7]), np.array([*before, w]), parent[[*before, w]])[-1] for w in range(4)]
     assert sum(chances) == pytest.approx(1)
 
 
+def test_chances_in_the_corpus_sum_to_one():
+    customers = np.array([5, 1, 3, 0])  # the last one stands for the unknown word
+    assert corpus_chances(customers, 9, 3).sum() == pytest.approx(1)
+
+
 def test_tables_lie_between_one_and_the_customers():
-    owner, word = np.repeat(np.arange(50), 40), np.tile(np.arange(4).repeat(10), 50)
-    tables = seat(owner, word, 5, np.random.default_rng(1))
-    assert (tables[:4] >= 50).all() and (tables[:4] <= 500).all() and tables[4] == 0
+    customers = np.repeat([0, 1, 2, 40, 100_000], 1000)
+    keys = np.arange(5000, dtype=np.uint64)
+    few, many = (seat(customers, np.full(5000, pull), keys).reshape(5, -1) for pull in (0.01, 50.0))
+    assert (few[0] == 0).all() and (few[1] == 1).all() and (few >= np.minimum(customers, 1).reshape(5, -1)).all()
+    assert (many <= customers.reshape(5, -1)).all() and (many.mean(axis=1)[2:] > few.mean(axis=1)[2:]).all()
+
+
+def test_tables_follow_the_seating_process():
+    """The mean number of tables against customers who sit down one by one."""
+    rng, pull, n, runs = np.random.default_rng(3), 2.0, 60, 20_000
+    tables = np.ones(runs)
+    for seated in range(1, n):
+        tables += rng.random(runs) < pull / (pull + seated - PAIR_DISCOUNT * tables)
+    got = seat(np.full(runs, n), np.full(runs, pull), np.arange(runs, dtype=np.uint64))
+    assert got.mean() == pytest.approx(tables.mean(), rel=0.03)
+
+
+def test_packed_numbers_come_back():
+    for values in ([], [0], [-1, 2**62, 5, -(2**63)]):
+        assert unpack(pack(np.array(values, dtype=np.int64))).tolist() == values
+
+
+def test_scores_do_not_depend_on_partitions(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
+    one, many = ({r.doc_id: r for r in score_documents(docs.repartition(n), F.col("doc_id") % 5 != 1).collect()} for n in (1, 7))
+    assert one.keys() == many.keys()
+    assert all(one[i].score == pytest.approx(many[i].score, abs=1e-6) and one[i].n_known == many[i].n_known for i in one)
 
 
 def test_nothing_to_train_on(docs_of):
@@ -50,8 +79,8 @@ def test_nothing_to_train_on(docs_of):
 
 
 def test_chances_after_a_word_sum_to_one():
-    counts = np.array([3, 0, 1, 0])
-    assert pair_chances(counts, 4, 2, np.array([0.5, 0.2, 0.2, 0.1])).sum() == pytest.approx(1)
+    counts, tables = np.array([3, 0, 1, 0]), np.array([2, 0, 1, 0])
+    assert pair_chances(counts, tables, 4, 3, np.array([0.5, 0.2, 0.2, 0.1])).sum() == pytest.approx(1)
 
 
 def test_the_order_of_words_counts(docs_of):
