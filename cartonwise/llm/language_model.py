@@ -8,7 +8,7 @@ far. So a word's chance depends on the word before it, on its document, and on t
 Training seats the customers of each restaurant at tables by Gibbs sampling; every table is a customer of
 the parent. Several chains run side by side, and chances are averaged over them.
 
-The corpus is cut into blocks of about two million words, which stay where they are. Blocks agree on global
+The corpus is cut into blocks of about a million words, which stay where they are. Blocks agree on global
 numbers by exchange: each sends its distinct words and word pairs, hashed and sorted, to shards by hash
 range; the shards add up the numbers and answer each block about its own keys only. A pair's seating follows
 from global numbers and the pair's hash, so all blocks that hold it seat it alike, one of them reports its
@@ -33,7 +33,7 @@ DOC_DISCOUNT, DOC_STRENGTH = 0.8, 100.0
 PAIR_DISCOUNT, PAIR_STRENGTH = 0.9, 20.0
 CORPUS_DISCOUNT, CORPUS_STRENGTH = 0.9, 1.0
 CHAINS, SWEEPS = 3, 2
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 
 _END = mix(np.array([0x5E9], dtype=np.uint64))[0]
 
