@@ -122,137 +122,121 @@ def fedex_tracking(fedex: DataFrame):
     return tracking_key("fedex", fedex)
 
 
+def _line_measures(own: dict, from_box: dict) -> list:
+    """A line's own measures, and for each whether the packing log's value replaces it."""
+    return [own[m].cast("double").alias(m) for m in MEASURES] + [
+        from_box[m].alias(f"box_{m}_wanted") for m in MEASURES]
+
+
+def fedex_lines(fedex: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """FedEx lines of the lookback. A blank dim (NULL, '' or spaces) wants the box value; the text '0'
+    stays 0. Weight never falls back to the box."""
+    lines = fedex.filter(after_cutoff(F.col("invoice_date"), months_before(cfg.as_of, cfg.fedex_months)))
+    own = {d: F.when(not_blank(F.col(d)), to_number(F.col(d))) for d in DIMS} | {"weight": F.col("actual_weight")}
+    blank = {d: ~F.coalesce(not_blank(F.col(d)), F.lit(False)) for d in DIMS} | {"weight": F.lit(False)}
+    return lines.select(F.col("invoice_date").alias("tran_date"), "invoice_date", fedex_tracking(fedex).alias("tracking"), *_line_measures(own, blank))
+
+
+def ups_lines(ups: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """UPS lines of the lookback with one source for all dims, recorded as ``priority``: 1 non-blank package
+    text (even if it does not parse), 2 keyed text of at least 5 characters, 3 the box.
+
+    Weight is the entered one, else the billed one (each when neither 0 nor NULL), else the box's.
+    """
+    lines = ups.filter(after_cutoff(F.col("invoice_date"), months_before(cfg.as_of, cfg.ups_months))).withColumns({
+        "_pkg": dimension_parts(F.col("package_dimensions")), "_keyed": dimension_parts(F.col("keyed_dimensions")),
+        "priority": F.when(not_blank(F.col("package_dimensions")), F.lit(1))
+        .when(F.coalesce(F.length(F.rtrim(F.col("keyed_dimensions"))) >= 5, F.lit(False)), F.lit(2))
+        .otherwise(F.lit(3)),
+    })
+    texts = zip(DIMS, part_numbers(F.col("_pkg")), part_numbers(F.col("_keyed")))
+    own = {d: F.when(F.col("priority") == 1, pkg).when(F.col("priority") == 2, keyed) for d, pkg, keyed in texts}
+    own["weight"] = F.when(_nonzero("entered_weight"), F.col("entered_weight")).when(_nonzero("billed_weight"), F.col("billed_weight"))
+    missing = {d: F.col("priority") == 3 for d in DIMS} | {"weight": ~_nonzero("entered_weight") & ~_nonzero("billed_weight")}
+    return lines.select(F.col("transaction_date").alias("tran_date"), "invoice_date", "tracking", "priority", *_line_measures(own, missing))
+
+
+def usps_lines(feed: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """USPS rows of the lookback with a tracking; each NULL measure wants the box value (0 stays 0)."""
+    cutoff = months_before(cfg.as_of, cfg.usps_measure_months)
+    rows = feed.filter(F.col("tracking").isNotNull()).filter(after_cutoff(F.to_date("invoice_ts"), cutoff))
+    return rows.select("tran_ts", "invoice_ts", "tracking", *_line_measures(
+        {m: F.col(m) for m in MEASURES}, {m: F.col(m).isNull() for m in MEASURES}))
+
+
+def fill_from_box(lines: DataFrame, box: DataFrame) -> DataFrame:
+    """Put the packing log's values where lines want them, and add its ``order_ref``.
+
+    Several packing records of a tracking multiply its lines.
+    """
+    boxes = box.select("tracking", *[F.col(m).alias(f"box_{m}") for m in MEASURES], "order_ref")
+    filled = {m: F.when(F.col(f"box_{m}_wanted"), F.col(f"box_{m}")).otherwise(F.col(m)) for m in MEASURES}
+    return lines.join(boxes, "tracking", "left").withColumns(filled).drop(*[f"box_{m}{end}" for m in MEASURES for end in ("", "_wanted")])
+
+
 def fedex_measurements(fedex: DataFrame, box: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """FedEx parcel measurements of the lookback, blank dims filled from the packing log.
 
-    A blank dim (NULL, '' or spaces) takes the box value; the text '0' stays 0. Weight never falls
-    back to the box. Lines are grouped by date, tracking and resolved dims.
+    Lines are grouped by date, tracking and resolved dims.
     """
-    cutoff = months_before(cfg.as_of, cfg.fedex_months)
-    lines = (
-        fedex.filter(after_cutoff(F.col("invoice_date"), cutoff))
-        .select(
-            "invoice_date",
-            fedex_tracking(fedex).alias("tracking"),
-            "actual_weight",
-            *[F.col(d).alias(f"txt_{d}") for d in DIMS],
-        )
-    )
-    boxes = box.select(
-        "tracking", *[F.col(d).alias(f"box_{d}") for d in DIMS], F.col("order_ref").alias("box_order_ref")
-    )
-    joined = lines.join(boxes, "tracking", "left")
-    resolved = joined.select(
-        "invoice_date",
-        "tracking",
-        "actual_weight",
-        "box_order_ref",
-        *[
-            F.when(not_blank(F.col(f"txt_{d}")), to_number(F.col(f"txt_{d}"))).otherwise(F.col(f"box_{d}")).alias(d)
-            for d in DIMS
-        ],
-    )
     return (
-        resolved.groupBy("invoice_date", "tracking", *DIMS)
-        .agg(F.max("actual_weight").alias("weight"), F.max("box_order_ref").alias("order_ref"))
-        .select(
-            F.col("invoice_date").alias("tran_date"),
-            "invoice_date",
-            "tracking",
-            "weight",
-            *DIMS,
-            "order_ref",
-        )
+        fill_from_box(fedex_lines(fedex, cfg), box)
+        .groupBy("tran_date", "invoice_date", "tracking", *DIMS)
+        .agg(F.max("weight").alias("weight"), F.max("order_ref").alias("order_ref"))
+        .select("tran_date", "invoice_date", "tracking", *MEASURES, "order_ref")
     )
 
 
 def ups_resolved_lines(ups: DataFrame, box: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Weight and one dimension source for every UPS line of the lookback.
-
-    Weight: entered, else billed (each when neither 0 nor NULL), else the box's.
-    Dims all come from one source, recorded as ``priority``: 1 non-blank package text (even if it
-    does not parse), 2 keyed text of at least 5 characters, 3 the box.
-    """
-    cutoff = months_before(cfg.as_of, cfg.ups_months)
-    lines = ups.filter(after_cutoff(F.col("invoice_date"), cutoff)).select(
-        "transaction_date", "invoice_date", "tracking", "entered_weight", "billed_weight",
-        "package_dimensions", "keyed_dimensions",
-    )
-    boxes = box.select(
-        "tracking",
-        F.col("weight").alias("box_weight"),
-        *[F.col(d).alias(f"box_{d}") for d in DIMS],
-        "order_ref",
-    )
-    joined = lines.join(boxes, "tracking", "left").withColumns(
-        {"_pkg": dimension_parts(F.col("package_dimensions")), "_keyed": dimension_parts(F.col("keyed_dimensions"))}
-    )
-    pkg = part_numbers(F.col("_pkg"))
-    keyed = part_numbers(F.col("_keyed"))
-    priority = (
-        F.when(not_blank(F.col("package_dimensions")), F.lit(1))
-        .when(F.coalesce(F.length(F.rtrim(F.col("keyed_dimensions"))) >= 5, F.lit(False)), F.lit(2))
-        .otherwise(F.lit(3))
-    )
-    weight = (
-        F.when(_nonzero("entered_weight"), F.col("entered_weight"))
-        .when(_nonzero("billed_weight"), F.col("billed_weight"))
-        .otherwise(F.col("box_weight"))
-    )
-    with_priority = joined.withColumn("priority", priority)
-    dims = [
-        F.when(F.col("priority") == 1, pkg[i])
-        .when(F.col("priority") == 2, keyed[i])
-        .otherwise(F.col(f"box_{d}"))
-        .alias(d)
-        for i, d in enumerate(DIMS)
-    ]
-    return with_priority.select(
-        F.col("transaction_date").alias("tran_date"),
-        "invoice_date",
-        "tracking",
-        weight.alias("weight"),
-        *dims,
-        "order_ref",
-        F.col("priority").cast("int").alias("priority"),
-    )
+    """Weight and one dimension source for every UPS line of the lookback (see ``ups_lines``)."""
+    return fill_from_box(ups_lines(ups, cfg), box).select("tran_date", "invoice_date", "tracking", *MEASURES, "order_ref", "priority")
 
 
 def _nonzero(name: str):
-    return F.col(name).isNotNull() & (F.col(name) != 0)
+    return F.coalesce(F.col(name) != 0, F.lit(False))
 
 
-def ups_measurements(resolved: DataFrame) -> DataFrame:
-    """One UPS line per tracking: best dimension source, then latest invoice; weight plays no part.
+def _best_line_first(day: str, tran: str) -> list:
+    """Best dimension source, then latest invoice; weight plays no part. Remaining ties take the line whose
+    other columns are smallest (NULLs last), so the choice is deterministic."""
+    return [F.col("priority").asc(), F.col(day).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in (tran, *MEASURES, "order_ref")]]
 
-    Remaining ties take the line whose other columns are smallest (NULLs last), so the choice is
-    deterministic. Tracking is a per-parcel key, so each window partition is a handful of lines.
-    """
-    w = Window.partitionBy("tracking").orderBy(
-        F.col("priority").asc(),
-        F.col("invoice_date").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in ["tran_date", "weight", "height", "length", "width", "order_ref"]],
-    )
-    return (
-        resolved.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select("tran_date", "invoice_date", "tracking", "weight", "height", "length", "width", "order_ref")
-    )
+
+def ups_measurements(resolved: DataFrame) -> DataFrame:
+    """One UPS line per tracking, the best one. Tracking is a per-parcel key, so each window partition is a
+    handful of lines."""
+    w = Window.partitionBy("tracking").orderBy(*_best_line_first("invoice_date", "tran_date"))
+    best = resolved.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    return best.select("tran_date", "invoice_date", "tracking", *MEASURES, "order_ref")
 
 
 def usps_measurements(feed: DataFrame, box: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     """USPS measurements of the lookback; each NULL measure takes the box value (0 stays 0)."""
-    cutoff = months_before(cfg.as_of, cfg.usps_measure_months)
-    rows = feed.filter(F.col("tracking").isNotNull()).filter(after_cutoff(F.to_date("invoice_ts"), cutoff))
-    boxes = box.select("tracking", *[F.col(m).alias(f"box_{m}") for m in MEASURES], "order_ref")
-    joined = rows.join(boxes, "tracking", "left")
-    return joined.select(
-        "tran_ts",
-        "invoice_ts",
-        "tracking",
-        *[F.coalesce(F.col(m), F.col(f"box_{m}")).alias(m) for m in MEASURES],
-        "order_ref",
-    ).distinct()
+    filled = fill_from_box(usps_lines(feed, cfg), box)
+    return filled.select("tran_ts", "invoice_ts", "tracking", *MEASURES, "order_ref").distinct()
+
+
+def measure_parcels(fedex: DataFrame, ups: DataFrame, feed: DataFrame, box: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """``carrier_measurements`` of all three carriers with a single join with the packing log.
+
+    The lines are stacked first. All that follows the join groups by tracking and more, so the rows are
+    shuffled once.
+    """
+    days = {"tran_ts": F.col("tran_date").cast("timestamp_ntz"), "invoice_ts": F.col("invoice_date").cast("timestamp_ntz")}
+    stacked = [
+        fedex_lines(fedex, cfg).withColumns({"carrier": F.lit("fedex")} | days).drop("tran_date", "invoice_date"),
+        ups_lines(ups, cfg).withColumns({"carrier": F.lit("ups")} | days).drop("tran_date", "invoice_date"),
+        usps_lines(feed, cfg).withColumn("carrier", F.lit("usps")),
+    ]
+    lines = stacked[0].unionByName(stacked[1], allowMissingColumns=True).unionByName(stacked[2], allowMissingColumns=True)
+    # Only FedEx lines merge when their weight or order reference differ.
+    apart = F.when(F.col("carrier") != "fedex", F.struct("weight", "order_ref"))
+    merged = fill_from_box(lines, box).withColumn("_apart", apart).groupBy(
+        "carrier", "tran_ts", "invoice_ts", "tracking", *DIMS, "priority", "_apart").agg(
+        F.max("weight").alias("weight"), F.max("order_ref").alias("order_ref"))
+    w = Window.partitionBy("tracking", "carrier").orderBy(*_best_line_first("invoice_ts", "tran_ts"))
+    kept = merged.withColumn("_rn", F.row_number().over(w)).filter((F.col("carrier") != "ups") | (F.col("_rn") == 1))
+    return kept.select("carrier", "tran_ts", "invoice_ts", "tracking", *MEASURES, "order_ref")
 
 
 def carrier_measurements(fedex: DataFrame, ups: DataFrame, usps: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class WeeklyPlan:
 
     @cached_property
     def parcels(self) -> DataFrame:
-        return carriers.carrier_measurements(self.fedex, self.ups, self.usps)
+        return carriers.measure_parcels(self.inputs.fedex_invoices, self.inputs.ups_invoices, self.usps_feed, self.box, self.cfg)
 
     # Attribution ----------------------------------------------------------------------------
     @cached_property
