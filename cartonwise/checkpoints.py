@@ -36,9 +36,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
     This cuts the lineage once, in one pass (an RDD checkpoint runs the lineage once to count
-    and again to save), and the table survives the loss of any executor.
+    and again to save), and the table survives the loss of any executor. It is deleted when the
+    driver's JVM ends, so a DataFrame that has to outlast the application must be written elsewhere.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/cartonwise/cuts/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
