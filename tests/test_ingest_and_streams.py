@@ -6,6 +6,8 @@ import os
 import zipfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cartonwise import jobs
 from cartonwise.plans.ingest import ReportStore
 from cartonwise.sources.xlsx import parse_workbooks, report_files
@@ -74,6 +76,19 @@ def test_overrun_stream_equals_batch(spark, data_dir):
     assert sorted_rows(jobs.cost_overrun_stream(spark, folder)) == sorted_rows(batch)
 
 
+def test_an_invoice_bills_by_the_rule_of_its_carrier(spark):
+    day, later = dt.datetime(2025, 6, 3), dt.datetime(2025, 6, 4)
+    rows = [("fedex", day, day, "F", "5.00"), ("fedex", day, day, "F", "7.00"), ("fedex", later, later, "F", "1.00"),
+            ("ups", day, later, "U", "5.00"), ("ups", later, later, "U", "-2.00"), ("ups", later, later, "U", "-2.00"),
+            ("usps", day, later, "P", "3.00"), ("usps", day, later, "P", "3.00"), ("usps", later, later, "P", "3.00"),
+            ("ups", day, day, "N", None)]
+    lines = spark.createDataFrame(rows, "carrier string, tran_ts timestamp_ntz, invoice_ts timestamp_ntz, tracking string, net_charge string")
+    charges = incremental.invoice_charges(lines.withColumn("net_charge", F.col("net_charge").cast("decimal(18,2)")))
+    billed = {(r.tracking, r.invoice_ts): [float(c) for c in r.charges if c is not None] for r in charges.collect()}
+    assert {k: sum(v) for k, v in billed.items()} == {("F", day): 7, ("F", later): 1, ("U", later): 1, ("P", later): 6, ("N", day): 0}
+    assert billed["N", day] == []
+
+
 def test_report_ingest_is_once_per_file(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     first = jobs.usps_report_ingest(spark, folder).count()
