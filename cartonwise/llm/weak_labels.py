@@ -20,6 +20,8 @@ from cartonwise.llm.arrays import add_text_columns, column, split_words, text_bu
 from cartonwise.llm.ngram_model import NgramModel, fit, hashed_sample, sample_features
 
 BAD, GOOD, SILENT = 1, 0, 2
+#: What a document without a review counts in the estimation, if others have one.
+UNREVIEWED_WEIGHT = 0.1
 
 #: Common English words of abuse, in alphabetical order.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -36,11 +38,15 @@ def heuristic_votes(text: Column) -> dict[str, Column]:
     chars = F.length(text)
     count = lambda letters: chars - F.length(F.translate(text, letters, ""))
     words = count(" \n\t") + 1
+    distinct = F.size(F.array_distinct(F.split(F.translate(text, "\n\t", "  "), " ")))
+    symbols, marks, capitals = count("#*$%&|<>"), count("0123456789!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"), count("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
     return {
         "length": _vote(words < 10, words >= 100),
-        "symbols": _vote(count("#*$%&|<>") > 0.1 * words, count("#*$%&|<>") == 0),
-        "capitals": _vote(count("ABCDEFGHIJKLMNOPQRSTUVWXYZ") > 0.3 * chars, count("ABCDEFGHIJKLMNOPQRSTUVWXYZ") < 0.05 * chars),
+        "symbols": _vote(symbols > 0.1 * words, symbols == 0),
+        "marks": _vote(marks > 0.1 * chars, marks < 0.06 * chars),
+        "capitals": _vote(capitals > 0.3 * chars, capitals < 0.05 * chars),
         "sentences": _vote(words > 60 * (count(".!?") + 1), words < 40 * count(".!?")),
+        "repetition": _vote(distinct < 0.3 * words, distinct > 0.5 * words),
         "insults": _vote(F.lower(text).rlike(r"\b(" + "|".join(INSULTS) + r")\b")),
     }
 
@@ -60,11 +66,19 @@ class LabelModel:
         return 1 / (1 + np.exp(odds))
 
 
-def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> LabelModel:
-    """Expectation-maximisation over vote patterns, started from the share of good votes in each."""
-    good, bad = (patterns == GOOD).sum(axis=1), (patterns == BAD).sum(axis=1)
-    chance = np.where(bad > 0, 0.1, 0.9) if len(patterns) else np.zeros(0)
-    for _ in range(rounds):
+def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, trusted: int | None = None) -> LabelModel:
+    """Expectation-maximisation over vote patterns, at first taking a document with any bad vote for bad.
+
+    The votes of labeller number ``trusted`` are taken as the truth. If it gave both kinds, the first
+    estimate comes from the documents that it voted on, and the others count ``UNREVIEWED_WEIGHT`` each in
+    later ones, so that their number does not drown what is known.
+    """
+    said = patterns[:, trusted] if trusted is not None else np.full(len(patterns), SILENT)
+    settle = lambda chance: np.select([said == GOOD, said == BAD], [1.0, 0.0], chance)
+    chance = settle(np.where((patterns == BAD).any(axis=1), 0.1, 0.9))
+    total, both = counts, (said == GOOD).any() and (said == BAD).any()
+    for step in range(rounds):
+        counts = total * np.where(said == SILENT, UNREVIEWED_WEIGHT * (step > 0), 1.0) if both else total
         share = float(np.clip((chance @ counts + 1) / (counts.sum() + 2), 1e-3, 1 - 1e-3))
         votes = np.empty((patterns.shape[1], 2, 3))
         for j in range(patterns.shape[1]):
@@ -72,7 +86,7 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
                 seen = np.bincount(patterns[:, j], weight, minlength=3) + 0.5
                 votes[j, c] = seen / seen.sum()
         model = LabelModel(votes, share)
-        new = model.posterior(patterns)
+        new = settle(model.posterior(patterns))
         if np.abs(new - chance).max(initial=0) < 1e-6:
             break
         chance = new
@@ -80,36 +94,37 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
 
 def train_quality_scorer(docs: DataFrame, reviews: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
-                         sample_rows: int = 4_000) -> tuple[LabelModel, NgramModel]:
+                         sample_rows: int = 6_000) -> tuple[LabelModel, NgramModel]:
     """Estimate the labellers' accuracies on all documents, then fit the scorer on a sample.
 
-    ``reviews`` (id, good) is one more labeller that covers some documents. The scorer learns from at
-    most ``sample_rows`` documents, reviewed ones if there are reviews, chosen by a hash of their id.
+    ``reviews`` (id, good) is one more labeller that covers some documents; one bad review of several makes
+    a document bad. The scorer learns the labellers' joint verdict on at most ``sample_rows`` documents,
+    chosen by a hash of their id. Up to half of them are reviewed ones, the others come from all documents.
+    Of rows that share an id, one is learned from.
     """
     votes = heuristic_votes(column(text_col))
-    voted = docs.select(column(id_col).alias("_id"), F.array(*votes.values()).alias("_votes"))
+    ids = docs.select(column(id_col).alias("_id")).filter("_id IS NOT NULL").distinct()
     if reviews is None:
-        known = docs.select(column(id_col).alias("_id"))
-        voted = voted.withColumn("_votes", F.concat("_votes", F.array(F.lit(SILENT))))
+        said = ids.limit(0).select(F.col("_id").alias("_review"), F.lit(SILENT).alias("_said"))
+        sample = hashed_sample(ids, "_id", sample_rows)
     else:
-        known = reviews.select(column(id_col).alias("_review"), F.when(F.col("good"), GOOD).when(~F.col("good"), BAD).otherwise(SILENT).alias("_said"))
-        voted = voted.join(known, F.col("_id") == F.col("_review"), "left").select(
-            "_id", F.concat("_votes", F.array(F.coalesce("_said", F.lit(SILENT)))).alias("_votes"))
-        known = known.select(F.col("_review").alias("_id"))
-    rows = voted.groupBy("_votes").count().collect()  # at most 3 ** 6 rows
+        said = reviews.filter(F.col("good").isNotNull()).groupBy(column(id_col).alias("_review")).agg(
+            F.when(F.bool_and("good"), GOOD).otherwise(BAD).alias("_said"))
+        reviewed = ids.join(said, F.col("_id") == F.col("_review"), "left_semi")
+        sample = hashed_sample(ids, "_id", sample_rows // 2).union(hashed_sample(reviewed, "_id", sample_rows // 2)).distinct()
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return rows.join(said, F.col("_doc") == F.col("_review"), "left").withColumn(
+            "_votes", F.concat("_votes", F.array(F.coalesce("_said", F.lit(SILENT)))))
+
+    voted = docs.select(column(id_col).alias("_doc"), column(text_col).alias("_text"), F.array(*votes.values()).alias("_votes"))
+    rows = judged(voted.drop("_text")).groupBy("_votes").count().collect()  # at most 3 ** 8 rows
     patterns = np.array([r["_votes"] for r in rows], dtype=np.int64).reshape(len(rows), len(votes) + 1)
-    model = estimate_accuracies(patterns, np.array([r["count"] for r in rows], dtype=float))
-
-    sample = F.broadcast(hashed_sample(known.filter("_id IS NOT NULL"), "_id", sample_rows))
-    said = F.lit(SILENT)
-    chosen = docs.select(column(id_col).alias("_doc"), column(text_col).alias("_text"), F.array(*votes.values()).alias("_votes"))
-    chosen = chosen.join(sample, F.col("_doc") == F.col("_id"))
-    if reviews is not None:
-        answers = F.broadcast(reviews.join(sample, column(id_col) == F.col("_id"), "left_semi").select(
-            column(id_col).alias("_review"), F.when(F.col("good"), GOOD).when(~F.col("good"), BAD).otherwise(SILENT).alias("_said")))
-        chosen, said = chosen.join(answers, F.col("_doc") == F.col("_review")), F.col("_said")
+    model = estimate_accuracies(patterns, np.array([r["count"] for r in rows], dtype=float), trusted=len(votes))
+
+    chosen = judged(voted.join(F.broadcast(sample), F.col("_doc") == F.col("_id")).dropDuplicates(["_doc"]))
     # Votes travel as one number, the posterior of each pattern is looked up here.
-    code = F.aggregate(F.concat("_votes", F.array(said)), F.lit(0), lambda n, v: n * 3 + v)
+    code = F.aggregate("_votes", F.lit(0), lambda n, v: n * 3 + v)
     features, codes = sample_features(chosen.select("_text", code.alias("_code")), "_text", "_code")
     digits = np.stack([(codes.astype(np.int64) // 3**k) % 3 for k in reversed(range(len(votes) + 1))], axis=1)
     return model, fit(features, model.posterior(digits))

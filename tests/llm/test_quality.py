@@ -61,7 +61,29 @@ def test_weak_labels_train_a_scorer(spark, data_dir):
     docs, known, unseen = held_out(spark, data_dir)
     _, scorer = train_quality_scorer(docs, known.select("doc_id", "good"))
     kept = rates(score_quality(docs, scorer), unseen)
-    assert kept[True] > 0.95 and kept[False] < 0.35
+    assert kept[True] > 0.95 and kept[False] < 0.25, kept
+
+
+def test_heuristics_alone_train_a_scorer_for_garbled_texts(spark, data_dir):
+    docs, _, unseen = held_out(spark, data_dir)
+    _, scorer = train_quality_scorer(docs)
+    kept = rates(score_quality(docs, scorer), unseen.withColumn("good", F.col("quality") == 1))
+    assert kept[True] > 0.95 and kept[False] < 0.3, kept
+
+
+def test_trusted_votes_decide_what_the_others_are_worth():
+    """The first labeller is always wrong and the second right, which only the reviewed twentieth tells."""
+    patterns = np.array([[GOOD, BAD, BAD], [BAD, GOOD, GOOD], [GOOD, BAD, SILENT], [BAD, GOOD, SILENT]])
+    model = estimate_accuracies(patterns, np.array([40.0, 60.0, 900.0, 1000.0]), trusted=2)
+    chance = model.posterior(patterns)
+    assert (chance[[0, 2]] < 0.05).all() and (chance[[1, 3]] > 0.95).all()
+
+
+def test_repeated_ids_and_contradicting_reviews(spark, docs_of):
+    docs = docs_of([(1, "some words"), (1, "some words"), (1, None), (None, "more"), (2, "")] * 3)
+    reviews = spark.createDataFrame([(1, True), (1, False), (2, True), (2, None), (None, False)], "doc_id long, good boolean")
+    model, scorer = train_quality_scorer(docs, reviews)
+    assert model.votes.shape[1:] == (2, 3) and score_quality(docs, scorer).count() == 15
 
 
 def test_accuracies_of_simulated_labellers_are_found():
