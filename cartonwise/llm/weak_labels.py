@@ -117,12 +117,15 @@ def train_quality_scorer(docs: DataFrame, reviews: DataFrame | None = None, id_c
         return rows.join(said, F.col("_doc") == F.col("_review"), "left").withColumn(
             "_votes", F.concat("_votes", F.array(F.coalesce("_said", F.lit(SILENT)))))
 
-    voted = docs.select(column(id_col).alias("_doc"), column(text_col).alias("_text"), F.array(*votes.values()).alias("_votes"))
-    rows = judged(voted.drop("_text")).groupBy("_votes").count().collect()  # at most 3 ** 8 rows
+    voted = docs.select(column(id_col).alias("_doc"), F.array(*votes.values()).alias("_votes"))
+    rows = judged(voted).groupBy("_votes").count().collect()  # at most 3 ** 8 rows
     patterns = np.array([r["_votes"] for r in rows], dtype=np.int64).reshape(len(rows), len(votes) + 1)
     model = estimate_accuracies(patterns, np.array([r["count"] for r in rows], dtype=float), trusted=len(votes))
 
-    chosen = judged(voted.join(F.broadcast(sample), F.col("_doc") == F.col("_id")).dropDuplicates(["_doc"]))
+    # Only the sampled texts are voted on again.
+    chosen = docs.select(column(id_col).alias("_doc"), column(text_col).alias("_text"))
+    chosen = chosen.join(F.broadcast(sample), F.col("_doc") == F.col("_id")).dropDuplicates(["_doc"])
+    chosen = judged(chosen.withColumn("_votes", F.array(*heuristic_votes(F.col("_text")).values())))
     # Votes travel as one number, the posterior of each pattern is looked up here.
     code = F.aggregate("_votes", F.lit(0), lambda n, v: n * 3 + v)
     features, codes = sample_features(chosen.select("_text", code.alias("_code")), "_text", "_code")
