@@ -70,6 +70,14 @@ def test_one_pass_for_all_run_dates_equals_a_plan_per_date(spark, data_dir):
     assert scans.count("fedex_invoices.parquet") == scans.count("ups_invoices.parquet") == 1
 
 
+def test_a_backfill_reads_each_order_once_for_all_runs(spark):
+    lines = spark.createDataFrame([("A", D(2025, 6, 1), "X"), ("A", D(2025, 6, 12), "Y"), ("B", D(2025, 6, 1), "X"), ("B", D(2025, 6, 2), None),
+                                   ("C", D(2024, 6, 1), "X")], "order_id string, order_date date, sku string")
+    plan = BackfillPlan(InputTables(spark, "", {"shipping_lines": lines}), [D(2025, 6, 9), D(2025, 6, 16)])
+    # A names a second SKU after the first run; C is too old for both.
+    assert sorted((r.order_id, r["_runs"]) for r in plan.orders.collect()) == [("A", 1), ("B", 3)]
+
+
 def test_learned_costs_beat_the_median_and_ignore_new_charges(spark, data_dir):
     rows = jobs.shipping_cost_model(spark, f"{data_dir}/sf0.01").toPandas()
     inputs, cfg = InputTables(spark, f"{data_dir}/sf0.01"), RunConfig()
