@@ -78,6 +78,14 @@ def test_a_backfill_reads_each_order_once_for_all_runs(spark):
     assert sorted((r.order_id, r["_runs"]) for r in plan.orders.collect()) == [("A", 1), ("B", 3)]
 
 
+def test_charges_meet_only_order_lines_of_their_run(spark):
+    charges = spark.createDataFrame([("T", dt.datetime(2025, 6, 1), Decimal("5.00"), 1), ("T", dt.datetime(2025, 6, 12), Decimal("7.00"), 2)],
+                                    "tracking string, invoice_ts timestamp_ntz, net_charge decimal(28,2), _runs long")
+    lines = spark.createDataFrame([("T", "F", "X", "EA", 1.0, Decimal("4.00"), 2)],
+                                  "tracking string, fulfillment_order string, sku string, uom string, uom_qty double, estimated_cost decimal(18,2), _runs long")
+    assert [r.cost for r in runs.line_costs(charges, lines).collect()] == [Decimal("7.00")]
+
+
 def test_learned_costs_beat_the_median_and_ignore_new_charges(spark, data_dir):
     rows = jobs.shipping_cost_model(spark, f"{data_dir}/sf0.01").toPandas()
     inputs, cfg = InputTables(spark, f"{data_dir}/sf0.01"), RunConfig()
