@@ -85,3 +85,11 @@ def test_rows_are_dropped_one_by_one(spark, docs_of):
         (None, None), (None, None)]
     left = [(r.doc_id, (r.text or "none")[0]) for r in drop_near_duplicates(docs_of(rows)).collect()]
     assert sorted(left, key=str) == sorted([(1, "a"), (2, "b"), (3, "c"), (None, "d"), (None, "e"), (None, "n"), (None, "n")], key=str)
+
+
+def test_texts_that_share_one_phrase_are_no_family(spark):
+    draw = random.Random(3)
+    texts = [(i, "all rights reserved by the owner " + " ".join(str(draw.random()) for _ in range(100))) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    signatures = near_dedup._sketches(docs, "doc_id", "text").select("class", "signature")
+    assert near_dedup._families(signatures).count() < 40
