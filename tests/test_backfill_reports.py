@@ -6,6 +6,7 @@ from cartonwise import jobs
 from cartonwise.operators.backtest import prediction_error
 from cartonwise.operators.reports import parcel_coverage
 from cartonwise.plans import runs
+from cartonwise.plans.backfill import BackfillPlan
 from cartonwise.plans.sinks import write_dated_extract
 from cartonwise.sources.tables import InputTables
 
@@ -55,3 +56,16 @@ def test_report_logs_resume_and_hold_each_invoice_date_once(spark, data_dir, tmp
     log = spark.read.parquet(f"{tmp_path}/whole/cost_log")
     assert log.filter("invoice_date > '2025-06-02'").count() == jobs.cost_variance(spark, f"{data_dir}/sf0.001").count() > 0
     assert {w[:2] for w in whole} >= {(2025, 23), (2025, 25)}
+
+
+def test_backfill_joins_the_orders_once_and_not_through_the_driver(spark, tmp_path):
+    day = [dt.date(2025, 3, 1), dt.date(2025, 6, 10)]
+    lines = spark.createDataFrame(
+        [("o1", day[0], "A", "t1", 1.0, 1.0), ("o1", day[1], "B", "t1", 1.0, 1.0), ("o2", day[1], "A", "t2", 1.0, 1.0),
+         ("o2", day[1], "A", "t2", 1.0, 1.0), ("o3", day[1], "A", "t3", 2.0, 1.0), (None, day[1], "A", "t4", 1.0, 1.0)],
+        "order_id string, order_date date, sku string, tracking string, uom_qty double, quantity double")
+    plan = BackfillPlan(InputTables(spark, str(tmp_path)).with_table("shipping_lines", lines), [dt.date(2025, 6, 2), dt.date(2025, 6, 16)])
+    got = sorted((r.order_id, r.sku, r._runs) for r in plan.pack_lines.collect())
+    assert got == [("o1", "A", 1), ("o1", "B", 1), ("o2", "A", 2), ("o2", "A", 2)]
+    joins = plan.pack_lines._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in joins and "Broadcast" not in joins
