@@ -69,3 +69,12 @@ def test_backfill_joins_the_orders_once_and_not_through_the_driver(spark, tmp_pa
     assert got == [("o1", "A", 1), ("o1", "B", 1), ("o2", "A", 2), ("o2", "A", 2)]
     joins = plan.pack_lines._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in joins and "Broadcast" not in joins
+
+
+def test_backfill_groups_the_runs_of_a_parcel_without_a_broadcast(spark, tmp_path):
+    plan = BackfillPlan(InputTables(spark, str(tmp_path)), [dt.date(2025, 6, 2), dt.date(2025, 6, 9), dt.date(2025, 6, 16)])
+    plan.found = spark.createDataFrame([("t1", 7), ("t1", 6), ("t2", 7)], "tracking string, _runs long")
+    plan.sold = spark.createDataFrame([("t2", 4)], "tracking string, _runs long")
+    got = sorted(r.tracking.lstrip("0") for r in plan.attributed.collect())
+    assert got == ["1t1", "3t2", "4t2", "6t1", "6t1"]
+    assert "Broadcast" not in plan.attributed._jdf.queryExecution().executedPlan().toString()
