@@ -162,7 +162,8 @@ class _Block:
     def learn_counts(self, answer: list) -> None:
         found = np.empty((3, len(self.keys)), dtype=np.int64)
         found[:, self.order] = _joined(answer, 3)
-        self.count, (self.pair_count, self.mine) = found[0, : len(self.words)], found[1:, len(self.words) :]
+        self.count, (self.pair_count, mine) = found[0, : len(self.words)], found[1:, len(self.words) :]
+        self.mine = np.flatnonzero(mine)
         # A word seen once has one table everywhere, so only the others are exchanged again.
         self.common = np.flatnonzero(self.count > 1)
 
@@ -173,18 +174,18 @@ class _Block:
             out[:, self.common] = _joined(answer, 2 * CHAINS + 1)[:-1]
         return out
 
-    def seated(self, known: np.ndarray, everyone: list[int], types: int, sweep: int) -> list[np.ndarray]:
-        """Per chain, the tables of each pair after one more sweep."""
+    def seated(self, known: np.ndarray, everyone: list[int], types: int, sweep: int, pairs: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+        """Per chain, the tables of each of ``pairs`` after one more sweep."""
         out = []
         for chain in range(CHAINS):
-            parent = corpus_chances(known[chain], everyone[chain], types)[self.word]
-            pull = (PAIR_STRENGTH + PAIR_DISCOUNT * known[CHAINS + chain][self.context]) * parent
-            out.append(seat(self.pair_count, pull, mix(self.pair_keys + np.uint64(1 + chain + CHAINS * sweep))))
+            parent = corpus_chances(known[chain], everyone[chain], types)[self.word[pairs]]
+            pull = (PAIR_STRENGTH + PAIR_DISCOUNT * known[CHAINS + chain][self.context[pairs]]) * parent
+            out.append(seat(self.pair_count[pairs], pull, mix(self.pair_keys[pairs] + np.uint64(1 + chain + CHAINS * sweep))))
         return out
 
     def tables(self, seated: list[np.ndarray]) -> np.ndarray:
-        """What this block reports of its common words after a sweep: tables that serve and that follow them."""
-        sums = [np.bincount(at, t * self.mine, len(self.words)) for at in (self.word, self.context) for t in seated]
+        """What this block reports of its common words once its pairs in ``mine`` are ``seated``: tables that serve and that follow them."""
+        sums = [np.bincount(at[self.mine], t, len(self.words)) for at in (self.word, self.context) for t in seated]
         return np.array(sums)[:, self.common].astype(np.int64)
 
 
@@ -268,7 +269,8 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
         def work(number: int, row: dict) -> pa.RecordBatch:
             block = _Block(row)
             block.learn_counts(row["counts"])
-            seated = block.seated(block.restaurants(row.get("before")), everyone, types, sweep)
+            # Other blocks seat and report the pairs that are not this block's own.
+            seated = block.seated(block.restaurants(row.get("before")), everyone, types, sweep, block.mine)
             return _messages(number, block.words[block.common], block.tables(seated), shards)
 
         return work

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartonwise.llm.language_model import PAIR_DISCOUNT, corpus_chances, log_chances, pack, pair_chances, score_documents, seat, unpack
+from cartonwise.llm.language_model import (
+    CHAINS, PAIR_DISCOUNT, _Block, _blocks, corpus_chances, log_chances, pack, pair_chances, score_documents, seat, unpack,
+)
 
 
 def words(text):
@@ -89,3 +91,18 @@ def test_the_order_of_words_counts(docs_of):
     rows = [(i, text) for i in range(60)] + [(100, text), (101, mixed)]
     got = {r.doc_id: r for r in score_documents(docs_of(rows).repartition(3), F.col("doc_id") < 100).collect()}
     assert got[100].base_score == pytest.approx(got[101].base_score) and got[100].score > 0.7 * got[101].score
+
+
+def test_a_sweep_seats_only_the_pairs_that_the_block_reports(docs_of):
+    row = _blocks(docs_of([(1, "a b a c b a"), (2, "c c b")]), "doc_id", "text", F.lit(True)).first().asDict()
+    block = _Block({k: bytes(v) if isinstance(v, bytearray) else v for k, v in row.items()})
+    n = len(block.keys)
+    found = np.array([np.full(n, 40), np.full(n, 30), np.arange(n) % 2])
+    block.learn_counts([{"data": pack(found[:, block.order].ravel())}])
+    known, everyone = block.restaurants(None), [200] * CHAINS
+    everything, own = block.seated(known, everyone, 4, 0), block.seated(known, everyone, 4, 0, block.mine)
+    assert 0 < len(block.mine) < len(everything[0])
+    assert all(np.array_equal(a[block.mine], b) for a, b in zip(everything, own))
+    reported = np.isin(np.arange(len(block.word)), block.mine)
+    expected = [np.bincount(at, t * reported, len(block.words)) for at in (block.word, block.context) for t in everything]
+    assert np.array_equal(block.tables(own), np.array(expected)[:, block.common])
