@@ -1,13 +1,15 @@
 """Line deduplication: passages that stand in several documents stay only in the first.
 
-Every pair of neighbouring lines is looked up in the whole corpus, and so is every line that is a passage
-by itself. A copied passage is made of such pairs wherever it starts and whatever is around it, so it is
-found from its first line to its last. Only then is it weighed: a run of repeated lines with few words, such
-as closing braces or short answers, is no passage and stays. Blank lines are passed over; they go with the
-lines around them.
-
-Lines are compared by two 64-bit hashes, and only those are shuffled to find repetitions. Everything is a
-built-in SQL function, and the work grows with the number of lines.
+1. Chunks. Every text is cut into chunks before lines that their own hash selects, so a copied passage is cut
+   alike wherever it stands. Equal chunks are looked into once, however many copies there are.
+2. Runs. A passage seldom begins and ends where a chunk does. So the pairs of neighbouring lines in all
+   different chunks are looked up, and so is every line that is a passage by itself: a copied passage is
+   found from its first line to its last. A chunk has the line after it too, so that no pair is cut.
+3. Bytes. Up to here lines are compared by a hash. Those found are then compared byte by byte.
+4. Weight. A run of repeated lines with few words, such as closing braces or short answers, is no passage
+   and stays. Blank lines are passed over; they go with the lines around them.
+
+Everything is a built-in SQL function, and the work grows with the number of lines.
 """
 
 from __future__ import annotations
@@ -15,33 +17,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartonwise.checkpoints import materialize
 from cartonwise.llm.arrays import column, without
+from cartonwise.llm.sieve import sieved
 
+#: One line in so many begins a chunk.
+CHUNK_LINES = 4
 
-def _runs(docs: DataFrame, text: Column, min_lines: int, min_words: int) -> DataFrame:
-    """Adds ``_runs``: each shortest run that can be a repetition, with its two hashes.
 
-    ``start`` and ``end`` count the lines that are not blank; ``lines`` has their place in the text and words.
+def _chunks(docs: DataFrame, text: Column, min_lines: int) -> DataFrame:
+    """The chunks of all texts: ``hashes``, ``words`` and places (``at``) of their lines that are not blank.
+
+    ``start`` counts such lines before the chunk. The last ``min_lines - 1`` lines begin the next chunk, too;
+    ``own`` is the number of the others.
     """
     def line(x, i):
         bare = F.btrim(x, F.lit(" \t\r"))
         words = F.length(bare) - F.length(F.replace(bare, F.lit(" "))) + 1
-        return F.struct(i.alias("at"), words.alias("words"), F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), (bare != "").alias("filled"))
+        return F.struct(i.alias("at"), words.alias("words"), F.xxhash64(x).alias("hash"), (bare != "").alias("filled"))
 
-    def run(filled, first, size):
-        lines = [filled[first + k] for k in range(size)]
-        return F.struct(first.alias("start"), (first + size).alias("end"), F.array(*(F.struct(x["at"], x["words"]) for x in lines)).alias("lines"),
-                        *(F.xxhash64(*(x[h] for x in lines)).alias(h) for h in ("a", "b")))
+    def chunk(filled, start, end):
+        lines = F.slice(filled, start + 1, end - start + min_lines - 1)
+        return F.struct(start.alias("start"), (end - start).alias("own"), *(lines[c].alias(name) for c, name in (("hash", "hashes"), ("words", "words"), ("at", "at"))))
 
-    def runs(filled):
-        several = F.when(F.size(filled) >= min_lines, F.transform(
-            F.sequence(F.lit(0), F.size(filled) - min_lines), lambda k: run(filled, k, min_lines)))
-        long = F.filter(F.transform(filled, lambda x, i: F.when(x["words"] >= min_words, i)), lambda i: i.isNotNull())
-        return F.concat(F.coalesce(several, F.array()), F.transform(long, lambda k: run(filled, k, 1)))
+    def cut(filled):
+        starts = F.filter(F.transform(filled, lambda x, i: F.when((i == 0) | (F.pmod(x["hash"], F.lit(CHUNK_LINES)) == 0), i)), lambda i: i.isNotNull())
+        # As the variables of transformations, lines and starts are computed once per text, not once per chunk.
+        return F.transform(F.array(starts), lambda s: F.zip_with(
+            s, F.concat(F.slice(s, 2, F.size(s)), F.array(F.size(filled))), lambda a, b: chunk(filled, a, b)))[0]
 
     filled = F.filter(F.transform(F.split(text, "\n", -1), line), lambda x: x["filled"])
-    # As the variable of a transformation, the lines are computed once per text, not once per run.
-    return docs.withColumn("_runs", F.coalesce(F.transform(F.array(filled), runs)[0], F.array()))
+    chunks = docs.withColumn("_chunks", F.transform(F.array(filled), cut)[0])
+    # Exploding the bare column would add a filter on its size below, which computes all chunks once more.
+    return chunks.select("_id", "_print", F.explode(F.when(F.size("_chunks") > 0, F.col("_chunks"))).alias("c")).select("_id", "_print", "c.*")
+
+
+def _runs(min_lines: int, min_words: int) -> Column:
+    """Each shortest run in a chunk that can be a repetition: the hashes of its lines, from ``low`` to ``high``."""
+    def run(first, size):
+        return F.struct(F.array(*(F.col("hashes")[first + k] for k in range(size))).alias("run"), first.alias("low"), (first + size).alias("high"))
+
+    several = F.least(F.col("own"), F.size("hashes") - (min_lines - 1))
+    long = F.filter(F.transform("words", lambda n, i: F.when((n >= min_words) & (i < F.col("own")), i)), lambda i: i.isNotNull())
+    return F.concat(F.when(several > 0, F.transform(F.sequence(F.lit(0), several - 1), lambda k: run(k, min_lines))).otherwise(F.array()),
+                    F.transform(long, lambda k: run(k, 1)))
+
+
+def _ambiguous(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those hashes of ``wanted`` that lines of different bytes have."""
+    lines = texts.select(F.explode(F.split("_text", "\n", -1)).alias("line")).select(F.xxhash64("line").alias("hash"), "line")
+    return sieved(lines, "hash", wanted, "hash").groupBy("hash").agg(F.min("line").alias("least"), F.max("line").alias("most")).filter(
+        "least != most").select("hash")
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2, min_words: int = 50) -> DataFrame:
@@ -52,22 +78,27 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     where it occurs first: in the document with the smallest id. Adds ``n_lines`` and ``n_removed``
     (lines); columns of these names are replaced. A null text stays null. Rows that repeat both id and
     text get the same result; rows without an id come after all others, in the order of a hash of their text.
+    Different lines that share a 64-bit hash all stay.
     """
     names = {"n_lines", "n_removed"}
     source = docs.select(*(column(c) for c in without(docs, names)))
     keyed = source.select(column(id_col).alias("_id"), column(text_col).alias("_text"), F.xxhash64(column(text_col)).alias("_print"))
-    # Exploding the bare column would add a filter on its size below, which computes all runs once more.
-    places = _runs(keyed, F.col("_text"), min_lines, min_words).select("_id", "_print", "_runs").select(
-        "_id", "_print", F.explode(F.when(F.size("_runs") > 0, F.col("_runs"))).alias("r")).select("_id", "_print", "r.*")
-    place = F.struct(F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id"), F.col("_print").alias("print"), "start", "end")
-    repeated = places.groupBy("a", "b").agg(F.count("*").alias("copies"), F.min(place).alias("first")).filter("copies > 1").select("a", "b", "first")
+    chunks = materialize(_chunks(keyed, F.col("_text"), min_lines))
+    place = [F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id"), F.col("_print").alias("print"), F.col("start")]
+    different = chunks.groupBy("hashes").agg(F.count("*").alias("copies"), F.min(F.struct(*place, "own", "words")).alias("c"))
+    runs = different.select("hashes", "copies", "c.*").withColumn("r", F.explode(_runs(min_lines, min_words))).select("*", "r.*")
+    first = F.struct("unnamed", "id", "print", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
+    repeated = runs.groupBy("run").agg(F.sum("copies").alias("copies"), F.min(first).alias("first")).filter("copies > 1").select("run", "first")
+    found = chunks.join(runs.select("hashes", "run", "low", "high").join(repeated, "run").drop("run"), "hashes")
 
     # Where a run overlaps its own first occurrence, only what goes beyond that is a repetition.
     same = F.col("_id").eqNullSafe(F.col("first.id")) & (F.col("_print") == F.col("first.print"))
-    found = places.join(repeated, ["a", "b"]).withColumn("from", F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start")))
+    begin = F.when(same, F.greatest(F.col("low"), F.col("first.end") - F.col("start"))).otherwise(F.col("low"))
     doc = ["_id", "_print"]
-    lines = found.filter(F.col("from") < F.col("end")).select(*doc, "start", "from", F.posexplode("lines").alias("k", "line"))
-    lines = lines.withColumn("place", F.col("start") + F.col("k")).filter("place >= from").select(*doc, "place", "line.*").distinct()
+    lines = found.withColumn("from", begin).filter("from < high").withColumn("k", F.explode(F.sequence(F.col("from"), F.col("high") - 1)))
+    lines = materialize(lines.select(*doc, (F.col("start") + F.col("k")).alias("place"), *(
+        F.col(c)[F.col("k")].alias(name) for c, name in (("at", "at"), ("words", "words"), ("hashes", "hash")))).distinct())
+    lines = lines.join(_ambiguous(keyed, lines), "hash", "left_anti")
     # Lines that follow each other have the same distance from their number among the repeated ones.
     group = F.col("place") - F.row_number().over(Window.partitionBy(*doc).orderBy("place"))
     passages = lines.withColumn("_group", group).groupBy(*doc, "_group").agg(

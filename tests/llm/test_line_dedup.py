@@ -89,3 +89,29 @@ def test_time_grows_with_the_lines(spark, docs_of):
     row = remove_repeated_chunks(docs_of([(1, text)])).first()
     assert row.n_lines == 200_000 and row.n_removed == 90_000 and time.time() - begun < 60
     assert row.text.count("\n") == 109_999
+
+
+def test_lines_of_equal_hash_are_told_apart(spark, docs_of):
+    """Two lines made up so that Spark's 64-bit hash, with either of two seeds, is the same for both."""
+    alike = ["w5UOkNAyabcdefghabcdefghabcdefghs3x<Erd9abcdefghabcdefghabcdefgh", "w5UOkN14abcdefghabcdefghabcdefghs30BE;>xabcdefghabcdefghabcdefgh"]
+    texts = [x + " word" * 60 for x in alike]
+    docs = docs_of(list(enumerate(texts)))
+    assert docs.selectExpr("xxhash64(text)", "xxhash64(1, text)").distinct().count() == 1
+    copied = "\n".join(f"line {i} of a copied text with some more words" for i in range(9))
+    rows = [(0, f"{texts[0]}\n{copied}"), (1, f"{texts[1]}\n{copied}")]
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(docs_of(rows)).collect()}
+    assert got == {0: rows[0][1], 1: texts[1]}
+
+
+def test_runs_are_found_wherever_chunks_are_cut(spark, docs_of):
+    """Against a plain search for neighbouring lines that stand at an earlier place, with few different lines."""
+    rng = random.Random(3)
+    docs = [(i, "\n".join(f"line {rng.randint(0, 60)}" for _ in range(rng.randint(1, 25)))) for i in range(60)]
+    first, expected = {}, {}
+    for i, text in docs:
+        lines, gone = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            doc, at = first.setdefault(pair, (i, k))
+            gone |= {x for x in (k, k + 1) if (doc, at) != (i, k) and (doc != i or x > at + 1)}
+        expected[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(docs_of(docs), min_words=3).collect()} == expected
