@@ -19,6 +19,14 @@ def test_uom_rules(spark):
     assert one_col(spark, raw, normalize_uom) == want
 
 
+def test_rows_without_a_unit_are_dropped_without_its_rules(spark):
+    """Dropping them early must not apply the patterns to every row once more."""
+    units = spark.range(3).selectExpr("CASE WHEN id > 0 THEN 'Case ' || id END AS unit")
+    named = units.withColumn("code", normalize_uom(F.col("unit"))).filter(F.col("code").isNotNull()).select("unit")
+    assert "regexp" not in named._jdf.queryExecution().optimizedPlan().toString()
+    assert named.count() == 2
+
+
 def test_dimension_text(spark):
     df = spark.createDataFrame([(t,) for t in ["12x10x4", "12 X 10 X 4", "12x10", "N/A", "", "3.5x2x1x9", "4x5x6 box"]], "t string")
     rows = df.select(*split_dimensions(F.col("t"))).collect()
